@@ -164,3 +164,18 @@ def field_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     built = gold.build_catalog(elements(spark, tables_dir))
     return portfolio.catalog_reconciliation(read_table(spark, tables_dir, "contract_catalog"), built)
+
+
+def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Evaluate the rules table on the silver and gold outputs and write both without dropped rows."""
+    from clausewise.operators import quality
+
+    out = work_dir(spark, "quality")
+    rows = clean(spark, tables_dir)
+    targets = {"contract_elements_clean": rows, "contract_insights": gold.contract_insights(rows)}
+    rules = quality.load_rules(read_table(spark, tables_dir, "quality_rules"))
+    report = quality.evaluate_rules(spark, rules, targets)
+    for name, df in targets.items():
+        layer = "silver" if name == "contract_elements_clean" else "gold"
+        write_table(quality.apply_drop_rules(df, rules, name), name, f"{out}/{name}", layer, f"{name} after drop rules")
+    return write_table(report, "quality_rule_results", f"{out}/quality_rule_results", None, "Violations per data-quality rule")
