@@ -179,3 +179,10 @@ def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         layer = "silver" if name == "contract_elements_clean" else "gold"
         write_table(quality.apply_drop_rules(df, rules, name), name, f"{out}/{name}", layer, f"{name} after drop rules")
     return write_table(report, "quality_rule_results", f"{out}/quality_rule_results", None, "Violations per data-quality rule")
+
+
+def refresh_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recompute and write the dashboard datasets from the current tables."""
+    from clausewise.plans import refresh
+
+    return refresh.refresh_dashboard(spark, elements(spark, tables_dir), read_table(spark, tables_dir, "contract_catalog"), work_dir(spark, "dashboard"))

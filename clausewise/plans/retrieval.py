@@ -133,7 +133,10 @@ def answer_questions(spark: SparkSession, tables_dir: str, generator: answers.Ge
 
 
 def sync_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sync actions of ``index_chunks`` against chunks built from the elements."""
+    """Publish ``index_chunks`` as the current index version, then sync it to the built chunks."""
+    from clausewise.plans import index_sync
+
+    root = work_dir(spark, "index")
+    index_sync.publish(spark, root, read_table(spark, tables_dir, "index_chunks"))
     source = chunks.build_chunks(read_table(spark, tables_dir, "contract_elements"))
-    index = read_table(spark, tables_dir, "index_chunks")
-    return chunks.index_changes(index, source).drop("text_changed")
+    return index_sync.sync(spark, root, source)
