@@ -87,6 +87,7 @@ def answer_table(
     index: DataFrame,
     generator: answers.Generator | None = None,
     chunk_terms: DataFrame | None = None,
+    found: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Answer every question against ``index``: (answers, sources).
 
@@ -94,9 +95,11 @@ def answer_table(
     no_results, answered or model_error (with ``error``). sources: (query_id,
     rank, chunk_id, score, page_id, document_name). Without a generator the
     answer is the extractive default; with one, the generator is called once
-    per answered question and a failure keeps the sources.
+    per answered question and a failure keeps the sources. ``found`` may hold
+    hits already computed by ``textsearch.search_text``.
     """
-    found = textsearch.search_text(questions, index, chunk_terms)
+    if found is None:
+        found = textsearch.search_text(questions, index, chunk_terms)
     sources = found.join(index.select("chunk_id", "page_id", "document_name", "chunk_text", "element_type"), "chunk_id")
     counts = sources.groupBy("query_id").agg(F.count(F.lit(1)).cast("int").alias("_n"))
     if generator is None:
@@ -126,7 +129,10 @@ def answer_table(
 def answer_questions(spark: SparkSession, tables_dir: str, generator: answers.Generator | None = None) -> DataFrame:
     """Answer all questions offline and write the answers and sources tables."""
     out = work_dir(spark, "answers")
-    result, sources = answer_table(read_table(spark, tables_dir, "questions"), read_table(spark, tables_dir, "index_chunks"), generator)
+    questions, index = read_table(spark, tables_dir, "questions"), read_table(spark, tables_dir, "index_chunks")
+    hits = textsearch.search_text(questions, index)
+    hits.write.mode("overwrite").parquet(f"{out}/hits")
+    result, sources = answer_table(questions, index, generator, found=spark.read.parquet(f"{out}/hits"))
     write_table(sources, "answer_sources", f"{out}/answer_sources", "gold", "Cited sources of each answered question")
     written = write_table(result, "answers", f"{out}/answers", "gold", "Answer and status of each question")
     return written.select("query_id", "status", "n_hits", "answer")

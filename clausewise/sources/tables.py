@@ -71,3 +71,16 @@ def table_layer(spark: SparkSession, name: str) -> str | None:
     rows = spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
     props = {r["key"]: r["value"] for r in rows}
     return props.get("quality")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder in the shared checkpoint folder and read it back.
+
+    Cuts the lineage of an intermediate result that several later steps
+    read, computing it exactly once.
+    """
+    from clausewise.session import work_dir
+
+    path = f"{work_dir(df.sparkSession, name)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
