@@ -49,3 +49,14 @@ def extract_elements_to(decoded: DataFrame, out: str) -> DataFrame:
 
 def extract_contract_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_elements_to(decoded_files(spark, tables_dir), work_dir(spark, "extract"))
+
+
+def extract_fields_model(spark: SparkSession, tables_dir: str, extractor=None) -> DataFrame:
+    """Document fields from a supplied extractor over each decoded file's clauses."""
+    from pyspark.sql import functions as F
+
+    from clausewise.operators import models
+
+    decoded = decoded_files(spark, tables_dir).where(F.col("error").isNull())
+    docs = decoded.select("path", F.transform(extract.clause_array(F.col("pages")), lambda c: c["content_text"]).alias("clauses"))
+    return models.extract_fields_with(docs, extractor or models.pattern_extractor)

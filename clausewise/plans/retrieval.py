@@ -146,3 +146,20 @@ def sync_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     index_sync.publish(spark, root, read_table(spark, tables_dir, "index_chunks"))
     source = chunks.build_chunks(read_table(spark, tables_dir, "contract_elements"))
     return index_sync.sync(spark, root, source)
+
+
+def embed_chunks_model(spark: SparkSession, tables_dir: str, embedder=None) -> DataFrame:
+    """Dense vectors of all index chunks and questions from a supplied embedder."""
+    from clausewise.operators import models
+
+    model = embedder or models.hashing_embedder()
+    return models.embed_texts(read_table(spark, tables_dir, "index_chunks"), read_table(spark, tables_dir, "questions"), model)
+
+
+def rag_answer_model(spark: SparkSession, tables_dir: str, generator=None) -> DataFrame:
+    """Answers from a supplied chat model over each question's messages: (query_id, answer, error)."""
+    from clausewise.operators import models
+
+    context = answers.rag_context(_hits(spark, tables_dir))
+    messages = answers.rag_messages(read_table(spark, tables_dir, "questions"), context)
+    return answers.generate_answers(messages, generator or models.excerpt_generator)
