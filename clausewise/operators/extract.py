@@ -52,15 +52,37 @@ TRIM_PATTERN = r"^\s+|\s+$"
 FIELD_NAMES = ["governing_law", "party_1_name", "party_2_name", "contract_type"]
 
 
+# Largest key table (one row per path) broadcast to the file rows.
+MAX_BROADCAST_KEYS = 5_000_000
+
+
+def _checked_broadcast(keys: DataFrame) -> DataFrame:
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def first_versions(files: DataFrame) -> DataFrame:
     """The files an incremental ingest keeps: the earliest version of each path.
 
     A later rewrite of a path is never read again; empty files and names
-    starting with '_' or '.' give no row.
+    starting with '_' or '.' give no row. Only the (path, time, length) keys
+    are shuffled to find rewritten paths; file contents stay in place, and the
+    few rewritten paths are broadcast back when their count allows.
     """
-    earliest = files.groupBy("path").agg(
-        F.min(F.struct("modification_time", "length", "content")).alias("f")
-    ).select("path", "f.modification_time", "f.length", "f.content")
+    keys = files.select("path", "modification_time", "length")
+    per_path = keys.groupBy("path").agg(
+        F.count(F.lit(1)).alias("_versions"), F.min(F.struct("modification_time", "length")).alias("_first")
+    )
+    rewritten = per_path.where(F.col("_versions") > 1).select(
+        F.col("path").alias("_rw_path"), F.col("_first.modification_time").alias("_rw_time"), F.col("_first.length").alias("_rw_len")
+    )
+    joined = files.join(_checked_broadcast(rewritten), files["path"] == F.col("_rw_path"), "left")
+    columns = ["path", "modification_time", "length", "content"]
+    single = joined.where(F.col("_rw_path").isNull()).select(*columns)
+    # Only rewritten paths can hold several rows; exact copies among them collapse to one.
+    first_of_rewritten = joined.where(
+        (F.col("modification_time") == F.col("_rw_time")) & (F.col("length") == F.col("_rw_len"))
+    ).select(*columns).dropDuplicates(["path"])
+    earliest = single.unionByName(first_of_rewritten)
     name = document_name(F.col("path"))
     return earliest.where((F.col("length") > 0) & ~name.startswith("_") & ~name.startswith("."))
 
@@ -214,7 +236,7 @@ def extract_elements(decoded: DataFrame) -> DataFrame:
     docs = decoded.where(F.col("error").isNull()).select("path", clause_array(F.col("pages")).alias("clauses"))
     docs = docs.select("path", "clauses", document_fields(F.col("clauses")).alias("extracted_fields"))
     numbered = global_row_number(docs.select("path").distinct(), [F.col("path").asc()], "_doc")
-    docs = docs.join(numbered, "path")
+    docs = docs.join(_checked_broadcast(numbered), "path")
     rows = docs.select("path", "_doc", "extracted_fields", F.posexplode("clauses").alias("element_idx", "c"))
     element_id = F.shiftleft(F.col("_doc").cast("bigint"), ELEMENT_BITS) + F.col("element_idx")
     return rows.select(

@@ -102,15 +102,17 @@ def answer_stream(
     """Answer each batch of questions and append answers and sources."""
     from clausewise.plans.retrieval import answer_table
 
+    hits_dir = f"{answers_dir.rstrip('/')}_hits"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if sinks.batch_done(spark, answers_dir, batch_id) and sinks.batch_done(spark, sources_dir, batch_id):
             return
         questions = batch.persist()
-        result, found = answer_table(questions, index, generator, chunk_terms)
-        result = result.persist()
+        sinks.write_batch(textsearch.search_text(questions, index, chunk_terms), hits_dir, batch_id)
+        hits = spark.read.parquet(sinks.batch_path(hits_dir, batch_id))
+        result, found = answer_table(questions, index, generator, chunk_terms, found=hits)
         sinks.write_batch(found, sources_dir, batch_id)
         sinks.write_batch(result, answers_dir, batch_id)
-        result.unpersist()
         questions.unpersist()
 
     _start(source, handle, checkpoint_dir)
