@@ -71,7 +71,7 @@ def _unit(v: Column, n: Column) -> Column:
     return F.when(n > 0, F.transform(v, lambda x: x / n)).otherwise(v)
 
 
-def build_cells(index: DataFrame, n_cells: int, seed: int = 7, iterations: int = 4) -> DataFrame:
+def build_cells(index: DataFrame, n_cells: int, seed: int = 7, iterations: int = 2) -> DataFrame:
     """Centroids of an inverted-file index: (cell, c) unit vectors, from spherical k-means.
 
     Seeds are the index rows with the smallest hash of their id; each round
@@ -127,17 +127,19 @@ def approx_search(
     sample = questions.orderBy(F.xxhash64("id")).limit(sample_questions).cache()
     truth = exact_search(sample, index, k).select(F.col("query_vec_id").alias("id"), F.col("vec_id").alias("hit"))
     sample_probes = assign_cells(sample, cells, cells_n).select("id", "cell", "probe")
+    # Probe position of the cell of each exact hit: recall at every probe width in one pass.
     hit_cells = truth.join(index_cells.select(F.col("id").alias("hit"), "cell"), "hit").join(sample_probes, ["id", "cell"])
-    n_truth = truth.count()
+    by_probe = sorted((r["probe"], r["n"]) for r in hit_cells.groupBy("probe").agg(F.count(F.lit(1)).alias("n")).collect())
+    n_truth = sum(n for _, n in by_probe)
     probes = cells_n
     if n_truth:
-        p = 1
-        while p < cells_n:
-            found = hit_cells.where(F.col("probe") <= p).count()
+        found, p = 0, 1
+        for probe, n in by_probe:
+            found += n
             if found >= target_recall * n_truth:
+                p = probe
                 break
-            p *= 2
-        probes = min(p, cells_n)
+        probes = min(cells_n, 1 << max(0, (p - 1).bit_length()))
 
     q_probe = assign_cells(questions, cells, probes).select(
         F.col("id").alias("qid"), F.col("v").alias("qv"), F.col("norm").alias("qn"), F.col("dim").alias("qd"), "cell"
