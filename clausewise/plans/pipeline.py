@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clausewise.operators import gold, portfolio, reports, silver
 from clausewise.session import work_dir
-from clausewise.sources.tables import read_table, write_table
+from clausewise.sources.tables import materialize, read_table, write_table
 
 
 def elements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,8 +171,9 @@ def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     from clausewise.operators import quality
 
     out = work_dir(spark, "quality")
-    rows = clean(spark, tables_dir)
-    targets = {"contract_elements_clean": rows, "contract_insights": gold.contract_insights(rows)}
+    rows = materialize(clean(spark, tables_dir), "quality-clean")
+    insights_rows = materialize(gold.contract_insights(rows), "quality-insights")
+    targets = {"contract_elements_clean": rows, "contract_insights": insights_rows}
     rules = quality.load_rules(read_table(spark, tables_dir, "quality_rules"))
     report = quality.evaluate_rules(spark, rules, targets)
     for name, df in targets.items():
