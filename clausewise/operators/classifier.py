@@ -79,3 +79,21 @@ def holdout_accuracy(model: PipelineModel, labelled: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("held_out"),
         F.count_if(F.col("predicted") == F.col("label")).alias("correct"),
     ).withColumn("accuracy", F.try_divide(F.col("correct"), F.col("held_out")))
+
+
+def review_agreement(reviews: DataFrame) -> DataFrame:
+    """Per label: elements reviewed by two or more reviewers that carry the label, and how many all agree.
+
+    Labels are normalised as for training; exact repeat reviews count once and
+    null labels are ignored. ``agreement`` is agreed / reviewed_elements.
+    """
+    norm = F.regexp_replace(F.trim(F.lower(F.col("label"))), " ", "_")
+    votes = reviews.distinct().where(F.col("label").isNotNull()).select("element_id", "reviewer", norm.alias("label"))
+    per_element = votes.groupBy("element_id").agg(
+        F.count_distinct("reviewer").alias("_reviewers"), F.count_distinct("label").alias("_labels")
+    ).where(F.col("_reviewers") >= 2)
+    labelled = votes.select("element_id", "label").distinct().join(per_element, "element_id")
+    return labelled.groupBy("label").agg(
+        F.count(F.lit(1)).alias("reviewed_elements"),
+        F.count_if(F.col("_labels") == 1).alias("agreed"),
+    ).withColumn("agreement", F.col("agreed") / F.col("reviewed_elements"))

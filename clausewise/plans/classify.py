@@ -19,3 +19,8 @@ def train_clause_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     predictions = classifier.predict(model, classifier.clause_texts(elements))
     predictions.write.mode("overwrite").parquet(f"{out}/predictions")
     return spark.read.parquet(f"{out}/predictions")
+
+
+def review_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How consistently reviewers label clauses, per label."""
+    return classifier.review_agreement(read_table(spark, tables_dir, "clause_reviews"))

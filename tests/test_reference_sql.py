@@ -6,11 +6,11 @@ import os
 
 import pytest
 
-from clausewise.plans import pipeline, retrieval
+from clausewise.plans import classify, pipeline, retrieval
 from clausewise.plans.sql import available, reference_sql
 from compare import compare, duck
 
-JOB_MODULES = [pipeline, retrieval]
+JOB_MODULES = [pipeline, retrieval, classify]
 
 
 def job(name):
