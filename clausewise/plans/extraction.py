@@ -29,8 +29,18 @@ def split_clauses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.split_clauses(decoded_files(spark, tables_dir))
 
 
-def classify_clauses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract.classify_clauses(extract.split_clauses(decoded_files(spark, tables_dir)))
+def classify_clauses(spark: SparkSession, tables_dir: str, model=None) -> DataFrame:
+    """Clause types by the ordered rules, or by a fitted clause classifier when one is given."""
+    clauses = extract.split_clauses(decoded_files(spark, tables_dir))
+    if model is None:
+        return extract.classify_clauses(clauses)
+    from pyspark.sql import functions as F
+
+    from clausewise.operators import classifier
+
+    keyed = clauses.select(F.struct("path", "element_idx").alias("element_id"), "content_text")
+    predicted = classifier.predict(model, keyed)
+    return predicted.select("element_id.path", "element_id.element_idx", F.col("predicted").alias("element_type"))
 
 
 def extract_contract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,7 +73,17 @@ def expectation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def expectation_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver.apply_drop(clean(spark, tables_dir), [silver.MIN_CONFIDENCE_RULE])
+    """Clean rows passing the 0.8 rule; the number of dropped rows is written as a report table."""
+    out = work_dir(spark, "expectation-drop")
+    rows = clean(spark, tables_dir)
+    rule = silver.MIN_CONFIDENCE_RULE
+    report = rows.agg(
+        F.lit(rule.name).alias("expectation"),
+        F.count(F.lit(1)).alias("rows_checked"),
+        F.count_if(~rule.holds()).alias("dropped"),
+    )
+    write_table(report, "expectation_drop_report", f"{out}/expectation_drop_report", None, "Rows dropped by the min_confidence rule")
+    return silver.apply_drop(rows, [rule])
 
 
 def least_reliable_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,8 +94,15 @@ def contract_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.listing_view(listing(spark, tables_dir))
 
 
-def contract_explorer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.contract_explorer(listing(spark, tables_dir))
+def contract_explorer(
+    spark: SparkSession, tables_dir: str, sel_type: str | None = reports.DEFAULT_TYPE, sel_law: str | None = reports.DEFAULT_LAW
+) -> DataFrame:
+    """The explorer view; its summary tiles and selection counts are written beside it as tables."""
+    out = work_dir(spark, "explorer")
+    shown = _shown(spark, tables_dir)
+    write_table(reports.listing_summary(shown), "explorer_listing_summary", f"{out}/listing_summary", None, "Summary tiles of the listing")
+    write_table(reports.filter_counts(shown, sel_type, sel_law), "explorer_filter_counts", f"{out}/filter_counts", None, "Rows kept by the selection")
+    return reports.contract_explorer(listing(spark, tables_dir), sel_type, sel_law)
 
 
 def listing_risk_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

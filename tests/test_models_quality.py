@@ -75,3 +75,15 @@ def test_quality_rules_report_and_isolate_errors(spark, data_root):
     assert report["min_confidence"]["action"] == "drop"
     kept = quality.apply_drop_rules(clean, rules, "contract_elements_clean")
     assert kept.where(F.col("path").isNull() | ~(F.col("confidence_score") >= 0.8)).count() == 0
+
+
+def test_trained_classifier_can_replace_the_clause_rules(spark, sf001):
+    from clausewise.operators import classifier
+    from clausewise.plans import extraction
+
+    model, labelled, _ = classifier.train(read_table(spark, sf001, "contract_elements"), read_table(spark, sf001, "clause_reviews"))
+    labels = {r["label"] for r in labelled.select("label").distinct().collect()}
+    by_model = extraction.classify_clauses(spark, sf001, model)
+    by_rules = extraction.classify_clauses(spark, sf001)
+    assert by_model.count() == by_rules.count()
+    assert {r["element_type"] for r in by_model.select("element_type").distinct().collect()} <= labels
