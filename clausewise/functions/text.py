@@ -30,18 +30,6 @@ def document_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def strip_line(text: Column) -> Column:
-    """Remove leading and trailing space, tab, CR and no-break space."""
-    return F.regexp_replace(text, LINE_TRIM_PATTERN, "")
-
-
-def tokens(text: Column) -> Column:
-    """Lower-cased letter-and-number runs of ``text``, stop words removed."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
-    stop = F.array(*[F.lit(w) for w in STOP_WORDS])
-    return F.filter(words, lambda w: ~F.array_contains(stop, w))
-
-
 def token_bucket(token: Column) -> Column:
     """Bucket of a token: first 8 hex digits of its UTF-8 MD5, as an integer, modulo 2^20."""
     head = F.conv(F.substring(F.md5(F.encode(token, "UTF-8")), 1, 8), 16, 10).cast("bigint")
