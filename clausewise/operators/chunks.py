@@ -65,3 +65,31 @@ def index_changes(index: DataFrame, source: DataFrame) -> DataFrame:
     )
     text_changed = F.col("_in_new").isNotNull() & ~_same(F.col("_o_chunk_text"), F.col("chunk_text"))
     return joined.select("chunk_id", action.alias("action"), *VALUE_COLUMNS, text_changed.alias("text_changed"))
+
+
+def index_freshness(elements: DataFrame, index: DataFrame) -> DataFrame:
+    """Per document name: how well the index reflects the chunks its elements should give.
+
+    current: indexed with the same text; stale: indexed with another text;
+    missing: not indexed; orphaned: indexed chunks whose element no longer
+    qualifies. max_lag_seconds: the longest time from an element's latest
+    extraction to its chunk's indexing (negative if indexed before).
+    """
+    kept = elements.where(confidence_kept(F.col("confidence_score")) & F.col("content_text").isNotNull())
+    source = kept.groupBy("element_id").agg(
+        F.any_value("content_text").alias("s_text"),
+        F.any_value(document_name(F.col("path"))).alias("s_doc"),
+        F.max("extracted_at").alias("extracted_at"),
+    )
+    idx = index.select(F.col("chunk_id").alias("element_id"), F.col("chunk_text").alias("i_text"), F.col("document_name").alias("i_doc"), "indexed_at")
+    joined = source.join(idx, "element_id", "full_outer")
+    in_src, in_idx = F.col("s_doc").isNotNull() | F.col("s_text").isNotNull(), F.col("indexed_at").isNotNull()
+    lag = F.when(in_src & in_idx, F.unix_micros("indexed_at") - F.unix_micros("extracted_at"))
+    return joined.groupBy(F.coalesce(F.col("s_doc"), F.col("i_doc")).alias("document_name")).agg(
+        F.count_if(in_src).alias("source_chunks"),
+        F.count_if(in_src & in_idx & F.col("s_text").eqNullSafe(F.col("i_text"))).alias("current"),
+        F.count_if(in_src & in_idx & ~F.col("s_text").eqNullSafe(F.col("i_text"))).alias("stale"),
+        F.count_if(in_src & ~in_idx).alias("missing"),
+        F.count_if(~in_src & in_idx).alias("orphaned"),
+        (F.max(lag) / F.lit(1_000_000.0)).alias("max_lag_seconds"),
+    )

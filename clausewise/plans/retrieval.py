@@ -164,3 +164,8 @@ def rag_answer_model(spark: SparkSession, tables_dir: str, generator=None) -> Da
     context = answers.rag_context(_hits(spark, tables_dir))
     messages = answers.rag_messages(read_table(spark, tables_dir, "questions"), context)
     return answers.generate_answers(messages, generator or models.excerpt_generator)
+
+
+def index_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How current the clause index is for each document."""
+    return chunks.index_freshness(read_table(spark, tables_dir, "contract_elements"), read_table(spark, tables_dir, "index_chunks"))
