@@ -169,3 +169,8 @@ def rag_answer_model(spark: SparkSession, tables_dir: str, generator=None) -> Da
 def index_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How current the clause index is for each document."""
     return chunks.index_freshness(read_table(spark, tables_dir, "contract_elements"), read_table(spark, tables_dir, "index_chunks"))
+
+
+def question_outcomes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts of question outcomes (answered, no results, syncing, errors, skipped)."""
+    return responses.outcomes_by_day(read_table(spark, tables_dir, "questions"), read_table(spark, tables_dir, "search_responses"))
