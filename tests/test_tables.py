@@ -14,3 +14,12 @@ def test_layers_are_tagged(spark, sf001):
     comment = spark.catalog.getTable("contract_insights").description
     assert comment and "contract" in comment.lower()
     assert spark.table("contract_elements_clean").count() == pipeline.clean(spark, sf001).count()
+
+
+def test_side_reports_are_written(spark, sf001):
+    kept = pipeline.expectation_drop(spark, sf001).count()
+    report = spark.table("expectation_drop_report").first()
+    assert report["rows_checked"] - report["dropped"] == kept
+    view = pipeline.contract_explorer(spark, sf001).count()
+    assert spark.table("explorer_filter_counts").first()["matching"] == view
+    assert spark.table("explorer_listing_summary").first()["contracts"] == spark.read.parquet(f"{sf001}/contract_catalog.parquet").count()
