@@ -87,7 +87,8 @@ def expectation_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def least_reliable_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return portfolio.least_reliable_contracts(insights(spark, tables_dir))
+    """Gold rows ranked by mean confidence; the gold roll-up is written once and read twice."""
+    return portfolio.least_reliable_contracts(materialize(insights(spark, tables_dir), "insights"))
 
 
 def contract_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
