@@ -8,34 +8,94 @@ then take the planned slots by joining on their rank within their length.
 from __future__ import annotations
 
 import bisect
+import functools
+import json
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from clausewise.llm.running import running_total
 
-CACHED_WORDS = 300_000
+CACHED_WORDS, CACHED_PARTS = 200_000, 400_000
+
+
+class PartIds(dict):
+    """Token ids of the parts that words are split into, kept for parts seen lately."""
+
+    def __init__(self, tokenizer: Tokenizer, id_bytes: int) -> None:
+        super().__init__()
+        self.model, self.id_bytes = tokenizer.model, id_bytes
+        spell = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = {c: "".join(p for p, _ in spell(chr(c))) for c in range(33, 256)}
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= CACHED_PARTS:
+            self.clear()
+        spelled = part if part.isascii() else part.translate(self.spelling)
+        ids = self[part] = as_bytes([token.id for token in self.model.tokenize(spelled)], self.id_bytes)
+        return ids
 
 
 class WordIds(dict):
-    """Token ids of single words as little-endian bytes, kept for words seen lately."""
+    """Token ids of words between spaces as little-endian bytes, kept for words seen lately.
+
+    Words in Latin-1 are lower-cased and split by the tokenizer's own pattern
+    here, because its parts repeat more often than whole words; others, and all words of
+    tokenizers that work differently, are encoded whole.
+    """
 
-    def __init__(self, tokenizer, width: int) -> None:
+    def __init__(self, tokenizer: Tokenizer, id_bytes: int) -> None:
         super().__init__()
-        self.tokenizer, self.width = tokenizer, width
+        self.tokenizer, self.id_bytes = tokenizer, id_bytes
+        self.parts, self.split = PartIds(tokenizer, id_bytes), part_pattern(json.loads(tokenizer.to_str()))
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = self[word] = as_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids, self.width)
+        if self.split and "<" not in word and word.isprintable() and _is_latin(word):
+            ids = b"".join(map(self.parts.__getitem__, self.split.findall(word.lower())))
+        else:
+            ids = as_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids, self.id_bytes)
+        self[word] = ids
         return ids
 
 
-def as_bytes(ids: list[int], width: int) -> bytes:
-    return b"".join(i.to_bytes(width, "little") for i in ids)
+def _is_latin(word: str) -> bool:
+    try:
+        return word.isascii() or bool(word.encode("latin-1"))
+    except UnicodeEncodeError:
+        return False
+
+
+def part_pattern(description: dict) -> regex.Pattern | None:
+    """The pattern of the parts of lower-cased text, if the tokenizer drops all else and spells parts as bytes.
+
+    Its special tokens must start with ``<``.
+    """
+    steps = [s["type"] for s in (description.get("normalizer") or {}).get("normalizers", [])]
+    parts = (description.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    if steps != ["NFC", "Replace", "Lowercase"] or [p["type"] for p in parts] != ["Split", "ByteLevel"]:
+        return None
+    split, spell = parts
+    whole = split["behavior"] == "Removed" and split["invert"] and not spell["add_prefix_space"] and not spell["use_regex"]
+    special = all(t["content"].startswith("<") for t in description["added_tokens"])
+    return regex.compile(split["pattern"]["Regex"]) if whole and special and "Regex" in split["pattern"] else None
+
+
+def as_bytes(ids: list[int], id_bytes: int) -> bytes:
+    return array("I" if id_bytes == 4 else "H", ids).tobytes()
+
+
+@functools.lru_cache(maxsize=1)
+def word_ids(description: str, id_bytes: int) -> WordIds:
+    """One lookup for each Python worker, so that its tasks share what it has seen."""
+    return WordIds(Tokenizer.from_str(description), id_bytes)
 
 
 def tokenize(
@@ -49,8 +109,8 @@ def tokenize(
 ) -> DataFrame:
     """One row per piece of at most ``most`` tokens: the columns of ``df`` with ``piece``, ``start``, ``length``, ``ids``.
 
-    ``ids`` holds unsigned little-endian token ids of ``id_bytes`` bytes each (2 are
-    enough for vocabularies under 65,536); ``end_id`` closes each document. Only longer documents are cut. A null text is an empty one. With
+    ``ids`` holds unsigned little-endian token ids of ``id_bytes`` bytes each (4, or 2 for
+    vocabularies under 65,536); ``end_id`` closes each document. Only longer documents are cut. A null text is an empty one. With
     ``spaces_part`` the tokenizer must treat the words between spaces and line
     breaks apart (it drops white space), which lets repeated words be looked up;
     set it to false for tokenizers that attach spaces to words.
@@ -59,16 +119,13 @@ def tokenize(
 
     @F.pandas_udf("array<binary>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
-        known, end, width = WordIds(tokenizer, id_bytes), as_bytes([end_id], id_bytes), id_bytes * most
+        known, end, width = word_ids(shared.value, id_bytes), as_bytes([end_id], id_bytes), id_bytes * most
 
         def ids(value: str | None) -> bytes:
             if not value:
                 return end
             if not spaces_part:
-                return as_bytes(tokenizer.encode(value, add_special_tokens=False).ids, id_bytes) + end
+                return as_bytes(known.tokenizer.encode(value, add_special_tokens=False).ids, id_bytes) + end
             return b"".join(map(known.__getitem__, value.replace("\n", " ").split(" "))) + end
 
         for texts in batches:
