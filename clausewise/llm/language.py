@@ -77,7 +77,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """The language, its probability, and whether the model rejects the text."""
-        scores = self.scores(text) if text else None
+        scores = self.scores(text) if text and self.languages else None
         if scores is None:
             return UNDETERMINED, 0.0, True
         p = softmax(scores / self.temperature)

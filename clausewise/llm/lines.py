@@ -92,6 +92,10 @@ class LineIndex:
         stay = each.join(repeated.alias("repeated"), held, "left_anti")
         places = stay.groupBy("_row").agg(F.array_sort(F.collect_set("place")).alias("_stay"))
         lines, kept = _lines(F.col(text)), F.coalesce("_stay", F.array().cast("array<int>"))
+
+        def join(split: Column) -> Column:  # a lambda's argument, so the text is split once and not for each line
+            return F.array_join(F.transform(kept, lambda i: F.get(split, i)), "\n")
+
         return (
             rows.join(places, "_row", "left")
             .withColumn("n_lines", F.size(lines).cast("long"))
@@ -99,7 +103,7 @@ class LineIndex:
             .withColumn(
                 "kept_text",
                 F.when(F.col("n_dropped") == 0, F.coalesce(text, F.lit(""))).otherwise(
-                    F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+                    F.get(F.transform(F.array(lines), join), F.lit(0))
                 ),
             )
             .drop("_row", "_stay")

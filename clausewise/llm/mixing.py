@@ -66,16 +66,18 @@ def mix(df: DataFrame, size: Column, source: str = "source", key: str = "doc_id"
     """
     names = ["size", "source_size", "target", "taken", "copies"]
     rows = df.drop(*names).withColumn("size", size)
-    placed = running_total(rows, [source], F.col("size"), [key, "size"]).withColumnRenamed("total", "source_size")
+    placed = running_total(rows, [source], F.col("size"), [key, "size"]).withColumnRenamed("_total", "source_size")
     sizes = rows.groupBy(F.col(source).alias("source")).agg(F.sum("size").alias("source_size"))
-    goals = source_targets(sizes, most_repeats).select(F.struct("source").alias("_source"), "weight", "target")
+    goals = source_targets(sizes, most_repeats).select(
+        F.struct("source").alias("_source"), F.col("weight").alias("_weight"), "target"
+    )
     budget, whole = F.round("target").cast("long"), F.col("source_size")
 
     def copy(turn: Column) -> Column:
-        start = turn * whole + F.col("before")
+        start = turn * whole + F.col("_before")
         return F.struct(
             F.least(F.col("size"), budget - start).alias("words"),
-            progress(start / budget, F.lit(1.0), F.col("weight")).alias("position"),
+            progress(start / budget, F.lit(1.0), F.col("_weight")).alias("position"),
         )
 
     turns = F.sequence(F.lit(0).cast("long"), F.floor(budget / F.greatest(whole, F.lit(1))).cast("long"))

@@ -197,10 +197,10 @@ def pack(pieces: DataFrame, key: list[str], most: int = 4096) -> DataFrame:
         plan_slots(counts, most),
         "length long, first_rank long, end_rank long, per_sequence long, first_sequence long, first_offset long",
     )
-    rows = pieces.drop("sequence_id", "offset", "before", "total")
-    ranked = running_total(rows, ["length"], F.lit(1), key).drop("total")
-    turn = F.col("before") - F.col("first_rank")
-    taken = ranked.join(F.broadcast(slots), "length").filter((turn >= 0) & (F.col("before") < F.col("end_rank")))
+    rows = pieces.drop("sequence_id", "offset")
+    ranked = running_total(rows, ["length"], F.lit(1), key)
+    turn = F.col("_before") - F.col("first_rank")
+    taken = ranked.join(F.broadcast(slots), "length").filter((turn >= 0) & (F.col("_before") < F.col("end_rank")))
     return taken.select(
         *rows.columns,
         (F.col("first_sequence") + F.floor(turn / F.col("per_sequence"))).cast("long").alias("sequence_id"),

@@ -4,12 +4,26 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clausewise.llm import language, lines, mixing, near_duplicates, packing
+from clausewise.llm import (
+    fingerprints,
+    language,
+    licenses,
+    lines,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    secrets,
+    urls,
+)
 from clausewise.sources.tables import materialize
 
+#: Hosts and paths whose pages are wanted or not.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -65,3 +79,41 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of copies and near copies that every document belongs to."""
     return near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of all documents and of edited versions, with their likeness to those and to the next document."""
+    return fingerprints.fingerprint_neighbours(_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector, searched among all."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence that every document is, and the licences its lines give notice of."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return licenses.find_licenses(docs, licenses.known_licenses(spark))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds passwords, keys and other secrets, and how many of each known kind."""
+    found = secrets.find_secrets(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *(number(shape.kind) for shape in secrets.SHAPES),
+        F.sha2(secrets.listed(F.col("known")), 256).alias("base_sha256"),
+        secrets.listed(F.array_sort(F.concat("known", "random"))).alias("spans"),
+    )
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every page's URL is wanted, by rule or else by its likeness to those that rules allow."""
+    judged = urls.judge_urls(_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")

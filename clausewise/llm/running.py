@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def running_total(df: DataFrame, groups: list[str], value: Column, order: list[str], blocks: int = 1024) -> DataFrame:
-    """Add ``before``, the sum of ``value`` over the group's earlier rows, and ``total``, the group's sum.
+    """Add ``_before``, the sum of ``value`` over the group's earlier rows, and ``_total``, the group's sum.
 
     The rows of a group are ordered by block (a hash of the ``order`` columns)
     and then by these columns. Each block is summed on its own and starts where
@@ -27,13 +27,13 @@ def running_total(df: DataFrame, groups: list[str], value: Column, order: list[s
         "_group",
         "_block",
         (F.sum("_sum").over(group.orderBy("_block")) - F.col("_sum")).alias("_start"),
-        F.sum("_sum").over(group).alias("total"),
+        F.sum("_sum").over(group).alias("_total"),
     )
     inside = F.sum("_value").over(
         Window.partitionBy("_group", "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     )
     return (
         rows.join(starts, ["_group", "_block"])
-        .withColumn("before", F.col("_start") + inside - F.col("_value"))
+        .withColumn("_before", F.col("_start") + inside - F.col("_value"))
         .drop("_group", "_block", "_value", "_start")
     )
