@@ -66,5 +66,6 @@ def read_batches_with_id(spark: SparkSession, table_dir: str, schema: str | None
 
 
 def register(spark: SparkSession, name: str, table_dir: str, layer: str | None, comment: str | None) -> None:
-    """Register the batch folders as catalog table ``name``."""
+    """Register the batch folders as catalog table ``name``, with every batch written so far."""
     register_table(spark, name, table_dir, layer, comment)
+    spark.catalog.recoverPartitions(name)
