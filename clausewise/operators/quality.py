@@ -8,7 +8,7 @@ target, unknown action, bad predicate) reports an error and does not stop
 the others.
 
 The rules table is configuration, not data: it is read to the driver to
-compile the predicates, and its size is checked first.
+compile the predicates.
 """
 
 from __future__ import annotations
@@ -22,9 +22,6 @@ from clausewise.operators.silver import Expectation
 
 ACTIONS = ("warn", "drop")
 
-# Largest rules table compiled on the driver.
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -35,9 +32,6 @@ class Rule:
 
 
 def load_rules(rules: DataFrame) -> list[Rule]:
-    n = rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"{n} quality rules exceed the limit of {MAX_RULES}")
     normalized = rules.select(
         "rule_name", "predicate", F.coalesce(F.lower(F.trim("action")), F.lit("warn")).alias("action"), "target_table"
     )
@@ -92,10 +86,15 @@ def evaluate_rules(spark: SparkSession, rules: list[Rule], targets: dict[str, Da
     )
 
 
-def apply_drop_rules(df: DataFrame, rules: list[Rule], target: str, report: DataFrame | None = None) -> DataFrame:
-    """``df`` without rows that violate one of the target's valid drop rules."""
+def failed_rules(report: DataFrame) -> set[str]:
+    """Names of the rules that ``evaluate_rules`` could not evaluate."""
+    return {r["rule_name"] for r in report.where(F.col("error").isNotNull()).select("rule_name").collect()}
+
+
+def apply_drop_rules(df: DataFrame, rules: list[Rule], target: str, failed: set[str] = frozenset()) -> DataFrame:
+    """``df`` without rows that violate one of the target's drop rules; ``failed`` rules drop nothing."""
     keep = F.lit(True)
     for r in rules:
-        if r.target_table == target and r.action == "drop" and _check(r, {target: df}) is None:
+        if r.target_table == target and r.action == "drop" and r.rule_name not in failed and _check(r, {target: df}) is None:
             keep = keep & Expectation(r.rule_name, r.predicate).holds()
     return df.where(keep)

@@ -20,7 +20,7 @@ from clausewise.schemas import CLEAN_COLUMNS
 # Minimum confidence (exclusive) of an element kept by the silver layer.
 MIN_CONFIDENCE = 0.5
 
-SILVER_COMMENT = "Cleaned and validated contract elements with standardised columns"
+SILVER_COMMENT = "Elements kept for reports: confidence above the floor, extracted fields as columns of their own"
 
 
 @dataclass(frozen=True)

@@ -194,9 +194,10 @@ def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     targets = {"contract_elements_clean": rows, "contract_insights": insights_rows}
     rules = quality.load_rules(read_table(spark, tables_dir, "quality_rules"))
     report = quality.evaluate_rules(spark, rules, targets)
+    failed = quality.failed_rules(report)
     for name, df in targets.items():
         layer = "silver" if name == "contract_elements_clean" else "gold"
-        write_table(quality.apply_drop_rules(df, rules, name), name, f"{out}/{name}", layer, f"{name} after drop rules")
+        write_table(quality.apply_drop_rules(df, rules, name, failed), name, f"{out}/{name}", layer, f"{name} after drop rules")
     return write_table(report, "quality_rule_results", f"{out}/quality_rule_results", None, "Violations per data-quality rule")
 
 
