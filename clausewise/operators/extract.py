@@ -25,12 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clausewise.functions.text import LINE_TRIM_PATTERN, clean_char_share_score, contains_ci, document_name
-from clausewise.operators.ranking import global_row_number
 
 PDF_MAGIC_HEX = "255044462D"  # the bytes '%PDF-'
 
 # Error codes of files that cannot be decoded.
 PDF_NEEDS_DECODER = "pdf_needs_decoder"
+PDF_WITHOUT_PAGES = "pdf_without_pages"
 INVALID_UTF8 = "invalid_utf8"
 
 # Phrases that introduce the two parties of a contract, in order of preference.
@@ -123,6 +123,25 @@ def decode_with(files: DataFrame, decoder: Callable[[str, bytes], list[str]]) ->
     return native.where(F.col("error").isNull() | (F.col("error") != PDF_NEEDS_DECODER)).unionByName(decoded)
 
 
+def decode_with_pages(files: DataFrame, pages: DataFrame) -> DataFrame:
+    """Like ``decode`` but PDF files have the pages that an outside decoder stored by the hash of their bytes.
+
+    ``pages`` has ``file_sha256``, ``page_id`` from 1 and ``page_text``. A null page is an
+    empty one; a PDF without stored pages gets an error. Only hashes of the
+    files are shuffled, not their contents.
+    """
+    native = decode(files)
+    is_pdf = F.hex(F.substring("content", 1, 5)) == F.lit(PDF_MAGIC_HEX)
+    keys = files.where(is_pdf).select("path", F.sha2("content", 256).alias("file_sha256"))
+    page = F.struct("page_id", F.coalesce("page_text", F.lit("")).alias("text"))
+    stored = pages.join(keys.select("file_sha256").distinct(), "file_sha256", "left_semi")
+    stored = stored.groupBy("file_sha256").agg(F.array_sort(F.collect_list(page)).alias("stored"))
+    text = F.transform("stored", lambda p: p["text"])
+    error = F.when(F.col("stored").isNull(), F.lit(PDF_WITHOUT_PAGES))
+    read = keys.join(stored, "file_sha256", "left").select("path", text.alias("pages"), error.alias("error"))
+    return native.where(F.col("error").isNull() | (F.col("error") != PDF_NEEDS_DECODER)).unionByName(read)
+
+
 def page_rows(decoded: DataFrame) -> DataFrame:
     """(path, page_id, page_text, error): one row per page, or one error row per failed file."""
     ok = decoded.where(F.col("error").isNull()).select(
@@ -207,10 +226,10 @@ def document_fields(clauses: Column) -> Column:
     )
 
 
-def extract_fields(decoded: DataFrame) -> DataFrame:
-    """(path, governing_law, party_1_name, party_2_name, contract_type) per decoded file."""
+def extract_fields(decoded: DataFrame, extractor: Callable[[Column], Column] = document_fields) -> DataFrame:
+    """(path, governing_law, party_1_name, party_2_name, contract_type) per decoded file that has clauses."""
     docs = decoded.where(F.col("error").isNull()).select("path", clause_array(F.col("pages")).alias("clauses"))
-    return docs.select("path", document_fields(F.col("clauses")).alias("f")).select("path", *[F.col(f"f.{n}").alias(n) for n in FIELD_NAMES])
+    return docs.where(F.size("clauses") > 0).select("path", extractor(F.col("clauses")).alias("f")).select("path", *[F.col(f"f.{n}").alias(n) for n in FIELD_NAMES])
 
 
 def score_confidence(clauses: DataFrame) -> DataFrame:
@@ -221,36 +240,42 @@ def classify_clauses(clauses: DataFrame) -> DataFrame:
     return clauses.select("path", "element_idx", clause_type(F.col("element_idx"), F.col("content_text")).alias("element_type"))
 
 
-# Positions of a clause within its document use the low bits of an element id.
-ELEMENT_BITS = 24
-
-
-def extract_elements(decoded: DataFrame) -> DataFrame:
+def extract_elements(
+    decoded: DataFrame,
+    classifier: Callable[[Column, Column], Column] = clause_type,
+    extractor: Callable[[Column], Column] = document_fields,
+) -> DataFrame:
     """The elements table of the decoded files, one row per clause.
 
-    ``element_id`` is (rank of the path among the decoded paths) << 24 |
-    element_idx: unique, and equal for the same path and position whenever
-    the same set of files is extracted. The path ranks come from a
-    distributed numbering, never a single task.
+    ``element_id`` depends on the path and the position alone, so it stays the
+    same whatever other files there are: positions count up from a 64-bit hash of the
+    path, which also keeps them apart within documents of any length.
+    ``repeated_ids`` finds documents whose ids meet. ``classifier`` gives the type
+    of a clause from its position and text, ``extractor`` the struct of a
+    document's fields from its clauses; pandas UDFs serve as well as expressions.
     """
     docs = decoded.where(F.col("error").isNull()).select("path", clause_array(F.col("pages")).alias("clauses"))
-    docs = docs.select("path", "clauses", document_fields(F.col("clauses")).alias("extracted_fields"))
-    numbered = global_row_number(docs.select("path").distinct(), [F.col("path").asc()], "_doc")
-    docs = docs.join(_checked_broadcast(numbered), "path")
-    rows = docs.select("path", "_doc", "extracted_fields", F.posexplode("clauses").alias("element_idx", "c"))
-    element_id = F.shiftleft(F.col("_doc").cast("bigint"), ELEMENT_BITS) + F.col("element_idx")
+    docs = docs.select("path", "clauses", extractor(F.col("clauses")).alias("extracted_fields"))
+    rows = docs.select("path", "extracted_fields", F.posexplode("clauses").alias("element_idx", "c"))
+    # hashes lie in half of the range, so that counting up never overflows
+    first_id = F.shiftright(F.xxhash64("path"), 1)
     return rows.select(
-        element_id.alias("element_id"),
+        (first_id + F.col("element_idx")).alias("element_id"),
         "path",
         F.col("element_idx").cast("int"),
         F.col("c.page_id").alias("page_id"),
-        clause_type(F.col("element_idx"), F.col("c.content_text")).alias("element_type"),
+        classifier(F.col("element_idx"), F.col("c.content_text")).alias("element_type"),
         F.col("c.content_text").alias("content_text"),
         clean_char_share_score(F.col("c.content_text")).alias("confidence_score"),
         "extracted_fields",
     )
 
 
+def repeated_ids(elements: DataFrame) -> DataFrame:
+    """Element ids that more than one row carries."""
+    return elements.groupBy("element_id").count().where(F.col("count") > 1).select("element_id")
+
+
 def quarantine(decoded: DataFrame) -> DataFrame:
     """Files that could not be decoded, with the reason."""
     return decoded.where(F.col("error").isNotNull()).select("path", "error")

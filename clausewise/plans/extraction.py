@@ -17,12 +17,14 @@ from clausewise.sources.tables import read_table, write_table
 EXTRACTED_COMMENT = "Contract elements extracted from the ingested files"
 
 
-def decoded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract.decode(extract.first_versions(read_table(spark, tables_dir, "contract_files")))
+def decoded_files(spark: SparkSession, tables_dir: str, decoder=None) -> DataFrame:
+    """The decoded files; ``decoder(path, content) -> pages`` takes the PDF files if it is given."""
+    files = extract.first_versions(read_table(spark, tables_dir, "contract_files"))
+    return extract.decode_with(files, decoder) if decoder else extract.decode(files)
 
 
-def decode_contract_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract.page_rows(decoded_files(spark, tables_dir))
+def decode_contract_files(spark: SparkSession, tables_dir: str, decoder=None) -> DataFrame:
+    return extract.page_rows(decoded_files(spark, tables_dir, decoder))
 
 
 def split_clauses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,22 +45,41 @@ def classify_clauses(spark: SparkSession, tables_dir: str, model=None) -> DataFr
     return predicted.select("element_id.path", "element_id.element_idx", F.col("predicted").alias("element_type"))
 
 
-def extract_contract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract.extract_fields(decoded_files(spark, tables_dir))
+def extract_contract_fields(spark: SparkSession, tables_dir: str, decoder=None, extractor=extract.document_fields) -> DataFrame:
+    return extract.extract_fields(decoded_files(spark, tables_dir, decoder), extractor)
 
 
 def score_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.score_confidence(extract.split_clauses(decoded_files(spark, tables_dir)))
 
 
-def extract_elements_to(decoded: DataFrame, out: str) -> DataFrame:
+def extract_elements_to(
+    decoded: DataFrame, out: str, classifier=extract.clause_type, extractor=extract.document_fields
+) -> DataFrame:
     """Write the extracted elements and the quarantine of undecodable files under ``out``."""
     write_table(extract.quarantine(decoded), "contract_files_quarantine", f"{out}/contract_files_quarantine", "bronze", "Files that could not be decoded, with the reason")
-    return write_table(extract.extract_elements(decoded), "contract_elements_extracted", f"{out}/contract_elements_extracted", "silver", EXTRACTED_COMMENT)
-
-
-def extract_contract_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract_elements_to(decoded_files(spark, tables_dir), work_dir(spark, "extract"))
+    found = extract.extract_elements(decoded, classifier, extractor)
+    written = write_table(found, "contract_elements_extracted", f"{out}/contract_elements_extracted", "silver", EXTRACTED_COMMENT)
+    if clash := extract.repeated_ids(written).first():
+        raise ValueError(f"two elements have the id {clash['element_id']}: rename one of their files")
+    return written
+
+
+def extract_contract_elements(
+    spark: SparkSession, tables_dir: str, decoder=None, classifier=extract.clause_type, extractor=extract.document_fields
+) -> DataFrame:
+    """The elements table; a PDF decoder, clause classifier and field extractor may replace the defaults."""
+    decoded = decoded_files(spark, tables_dir, decoder)
+    return extract_elements_to(decoded, work_dir(spark, "extract"), classifier, extractor)
+
+
+def extract_all_contracts(spark: SparkSession, tables_dir: str, decoder=None) -> DataFrame:
+    """The elements of all contract files, PDFs included, from their stored pages or a supplied decoder."""
+    if decoder:
+        return extract_contract_elements(spark, tables_dir, decoder)
+    files = extract.first_versions(read_table(spark, tables_dir, "contract_files"))
+    decoded = extract.decode_with_pages(files, read_table(spark, tables_dir, "pdf_pages"))
+    return extract_elements_to(decoded, work_dir(spark, "extract-all"))
 
 
 def extract_fields_model(spark: SparkSession, tables_dir: str, extractor=None) -> DataFrame:

@@ -21,13 +21,17 @@ from clausewise.sources.tables import write_table
 from clausewise.streaming import ingest
 
 
-def refresh_tables(spark: SparkSession, landing_dir: str, warehouse_dir: str) -> DataFrame:
-    """Refresh bronze, extracted elements, silver, gold and catalog; one row count per table."""
+def refresh_tables(spark: SparkSession, landing_dir: str, warehouse_dir: str, decoder=None) -> DataFrame:
+    """Refresh bronze, extracted elements, silver, gold and catalog; one row count per table.
+
+    ``decoder(path, content) -> pages`` reads the PDF files; without one they are set aside.
+    """
     root = warehouse_dir.rstrip("/")
     bronze_dir = f"{root}/contract_files_bronze"
     ingest.ingest(spark, landing_dir, bronze_dir, f"{root}/_checkpoints/contract_files_bronze")
     bronze = ingest.bronze(spark, bronze_dir)
-    extracted = extract_elements_to(extract.decode(bronze), root)
+    decoded = extract.decode_with(bronze, decoder) if decoder else extract.decode(bronze)
+    extracted = extract_elements_to(decoded, root)
     clean = write_table(silver.clean_elements(extracted), "contract_elements_clean", f"{root}/contract_elements_clean", "silver", silver.SILVER_COMMENT)
     insights = write_table(gold.contract_insights(clean), "contract_insights", f"{root}/contract_insights", "gold", gold.GOLD_COMMENT)
     catalog = write_table(gold.build_catalog(extracted), "contract_catalog_built", f"{root}/contract_catalog_built", "gold", "Per-contract catalog built from the extracted elements")

@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clausewise.operators import answers, chunks, responses, textsearch, vectorsearch
+from clausewise.operators import answers, chunks, densesearch, models, responses, textsearch, vectorsearch
 from clausewise.session import work_dir
-from clausewise.sources.tables import read_table, write_table
+from clausewise.sources.tables import materialize, read_table, write_table
 
 # Question vectors are the embedding rows with an id below these bounds.
 EXACT_QUESTION_IDS = 4
 APPROX_QUESTION_IDS = 100
 
+HIT_COLUMNS = ["query_id", "rank", "chunk_id", "score", "chunk_text", "document_name", "page_id", "element_type", "confidence_score"]
+
 
 def build_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chunks.build_chunks(read_table(spark, tables_dir, "contract_elements"))
@@ -47,6 +49,26 @@ def search_vectors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vectorsearch.approx_search(questions, index, 10)
 
 
+def semantic_clause_search(spark: SparkSession, tables_dir: str, embed=None) -> DataFrame:
+    """The clauses closest in meaning to each question, with their lineage; also writes a cited answer per question.
+
+    Stored vectors of chunks and questions are compared. ``embed(texts) -> vectors`` makes the questions'
+    vectors instead, if it is given; it must be the model that made those of the chunks.
+    """
+    index = read_table(spark, tables_dir, "index_chunks")
+    asked = read_table(spark, tables_dir, "questions").where(F.col("query_text") != "")
+    if embed:
+        asked = asked.withColumn("embedding", models.embedding_column(F.col("query_text"), embed))
+    else:
+        asked = asked.join(read_table(spark, tables_dir, "question_vectors"), "query_id")
+    asked = asked.select("query_id", F.coalesce("num_results", F.lit(5)).alias("k"), F.col("embedding").alias("v"))
+    stored = read_table(spark, tables_dir, "chunk_vectors").join(index.select("chunk_id"), "chunk_id", "left_semi")
+    hits = densesearch.dense_hits(materialize(asked, "question-vectors"), stored.select(F.col("chunk_id").alias("id"), F.col("embedding").alias("v")))
+    found = materialize(hits.join(index, "chunk_id").select(*HIT_COLUMNS), "semantic-hits")
+    write_table(answers.extractive_answers(found), "semantic_answers", f"{work_dir(spark, 'answers')}/semantic_answers", "gold", "Cited answer per question from the clauses closest in meaning")
+    return found
+
+
 def _hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses.parse_hits(read_table(spark, tables_dir, "search_responses"))
 
