@@ -169,29 +169,88 @@ def _similarity(one: Column, other: Column, least: float) -> Column:
     return align(one, other)
 
 
-def candidates(texts: DataFrame, full_group: int = 12) -> DataFrame:
-    """Pairs of texts (``one``, ``other``) that share a sketch.
+def _alike_in_length(one: Column, other: Column, least: float) -> Column:
+    """Whether texts with so many shingles can be as similar as ``least``."""
+    return F.least(one, other) * (1 + least) >= (one + other) * least
 
-    Groups of up to ``full_group`` texts with a common sketch are compared pair
-    by pair. In larger ones every text is compared with the group's centre: the
-    text whose sketches are shared most widely, as those of an original are by
-    its edited copies. Pairs grow in proportion to the texts.
+
+def _shared_sketches(members: DataFrame) -> DataFrame:
+    """The members of sketches that texts of several groups share, with the number ``holders`` of such texts."""
+    counts = members.groupBy("sketch").agg(
+        F.count("*").alias("holders"), F.min("root").alias("_least"), F.max("root").alias("_most")
+    )
+    return members.join(counts.filter("_least != _most").select("sketch", "holders"), "sketch")
+
+
+def _to_centres(shared: DataFrame, least: float) -> DataFrame:
+    """Pair the holders of every sketch with its centre: the text whose sketches are shared most widely.
+
+    An original is the centre of its edited copies. There are at most as many pairs as holders.
     """
-    members = texts.select("text_key", F.explode("sketches").alias("sketch"))
-    groups = members.groupBy("sketch").agg(F.count("*").alias("size")).filter("size > 1")
-    shared = members.join(groups, "sketch")
-    small = (
-        shared.filter(F.col("size") <= full_group)
-        .groupBy("sketch")
-        .agg(F.array_sort(F.collect_list("text_key")).alias("keys"))
-        .select(F.posexplode("keys").alias("place", "one"), "keys")
-        .select("one", F.explode(F.slice("keys", F.col("place") + 2, F.size("keys"))).alias("other"))
+    spread = shared.groupBy("text_key").agg(F.sum("holders").alias("spread"))
+    centre = F.max_by(F.struct("text_key", "number", "root"), F.struct("spread", "text_key")).alias("centre")
+    centres = shared.join(spread, "text_key").groupBy("sketch").agg(centre)
+    pairs = shared.join(centres, "sketch").filter(F.col("root") != F.col("centre.root"))
+    pairs = pairs.filter(_alike_in_length(F.col("number"), F.col("centre.number"), least))
+    return pairs.select(F.col("text_key").alias("one"), F.col("centre.text_key").alias("other"))
+
+
+def _all_pairs(shared: DataFrame, least: float) -> DataFrame:
+    """Pair the holders of every sketch with each other, unless they are in one group already."""
+    holders = F.array_sort(F.collect_list(F.struct("text_key", "number", "root")))
+    each = shared.groupBy("sketch").agg(holders.alias("held")).select(F.posexplode("held").alias("place", "a"), "held")
+    pairs = each.select("a", F.explode(F.slice("held", F.col("place") + 2, F.size("held"))).alias("b"))
+    pairs = pairs.filter(F.col("a.root") != F.col("b.root"))
+    pairs = pairs.filter(_alike_in_length(F.col("a.number"), F.col("b.number"), least))
+    return pairs.select(F.col("a.text_key").alias("one"), F.col("b.text_key").alias("other"))
+
+
+def _two_at_a_time(shared: DataFrame) -> DataFrame:
+    """The same texts by every two of their sketches, which far fewer texts have in common than one."""
+    held = shared.groupBy("text_key", "number", "root").agg(F.array_sort(F.collect_set("sketch")).alias("held"))
+    twos = F.flatten(
+        F.transform("held", lambda x, i: F.transform(F.slice("held", i + 2, F.size("held")), lambda y: F.xxhash64(x, y)))
     )
-    large = shared.filter(F.col("size") > full_group)
-    spread = large.groupBy("text_key").agg(F.sum("size").alias("spread"))
-    centres = large.join(spread, "text_key").groupBy("sketch").agg(F.max_by("text_key", F.struct("spread", "text_key")).alias("centre"))
-    star = large.join(centres, "sketch").filter(F.col("text_key") != F.col("centre"))
-    return small.union(star.select(F.least("text_key", "centre"), F.greatest("text_key", "centre"))).distinct()
+    return held.select("text_key", "number", "root", F.explode(twos).alias("sketch"))
+
+
+def remaining_candidates(members: DataFrame, least: float, compared_fully: int = 12) -> DataFrame:
+    """Pairs of texts that share a sketch but are in different groups so far.
+
+    A sketch with up to ``compared_fully`` holders gives all their pairs. Near texts share
+    several sketches, so holders of more common ones are brought together by two sketches at
+    a time; if even these are common, by their centre.
+    """
+    shared = _shared_sketches(members)
+    rare = F.col("holders") <= compared_fully
+    narrower = _shared_sketches(_two_at_a_time(shared.filter(~rare)))
+    found = _all_pairs(shared.filter(rare), least).union(_all_pairs(narrower.filter(rare), least))
+    return found.union(_to_centres(narrower.filter(~rare), least)).distinct()
+
+
+def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The ``pairs`` whose shingles align well enough; the shingles of ``other`` travel to those of ``one``."""
+    pairs = materialize(pairs, "candidates")
+    sent = texts.join(pairs.select(F.col("other").alias("text_key")).distinct(), "text_key", "left_semi")
+    sent = materialize(sent.select(F.col("text_key").alias("other"), F.col("shingles").alias("b")), "compared-texts")
+    both = pairs.join(sent, "other").join(texts.select(F.col("text_key").alias("one"), F.col("shingles").alias("a")), "one")
+    return both.filter(_similarity(F.col("a"), F.col("b"), least) >= least).select("one", "other")
+
+
+def _linked_texts(texts: DataFrame, least: float) -> DataFrame:
+    """``text_key`` and ``root``, the text that names its group, for every text near to another.
+
+    Texts are first compared with the centres of their sketches, which settles most
+    groups with few comparisons, then with what other groups share their sketches.
+    """
+    number = (F.octet_length("shingles") / 4).cast("long").alias("number")
+    members = texts.select("text_key", number, F.explode("sketches").alias("sketch"))
+    first = _to_centres(_shared_sketches(members.withColumn("root", F.col("text_key"))), least).distinct()
+    roots = connected_components(_links(first, texts, least))
+    settled = members.join(roots.withColumnsRenamed({"node": "text_key"}), "text_key", "left")
+    settled = settled.withColumn("root", F.coalesce("root", "text_key"))
+    rest = _links(remaining_candidates(settled, least), texts, least)
+    return connected_components(roots.union(rest)).withColumnsRenamed({"node": "text_key"})
 
 
 def near_duplicate_groups(df: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = 0.8) -> DataFrame:
@@ -208,17 +267,7 @@ def near_duplicate_groups(df: DataFrame, text: str = "text", key: str = "doc_id"
     described = df.select(F.col(key).alias("id"), describe(F.col(text)).alias("d")).select("id", "d.*")
     described = materialize(described, "sketches")
     texts = described.filter(F.size("sketches") > 0).dropDuplicates(["text_key"])
-    pairs = materialize(candidates(texts.select("text_key", "sketches")), "candidates")
-    wanted = pairs.select(F.col("one").alias("text_key")).union(pairs.select("other")).distinct()
-    held = texts.select("text_key", "shingles").join(wanted, "text_key", "left_semi")
-    held = materialize(held, "candidate-texts")
-    links = (
-        pairs.join(held.select(F.col("text_key").alias("one"), F.col("shingles").alias("a")), "one")
-        .join(held.select(F.col("text_key").alias("other"), F.col("shingles").alias("b")), "other")
-        .filter(_similarity(F.col("a"), F.col("b"), similarity) >= similarity)
-        .select("one", "other")
-    )
-    roots = connected_components(links).withColumnsRenamed({"node": "text_key"})
+    roots = _linked_texts(texts, similarity)
     copies = described.filter(F.col("text_key").isNotNull()).groupBy("text_key")
     copies = copies.agg(F.min("id").alias("least"), F.count("*").alias("copies")).join(roots, "text_key", "left")
     copies = copies.withColumn("root", F.coalesce("root", "text_key"))
