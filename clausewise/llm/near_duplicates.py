@@ -221,9 +221,9 @@ def remaining_candidates(members: DataFrame, least: float, compared_fully: int =
     several sketches, so holders of more common ones are brought together by two sketches at
     a time; if even these are common, by their centre.
     """
-    shared = _shared_sketches(members)
+    shared = materialize(_shared_sketches(members), "shared-sketches")
     rare = F.col("holders") <= compared_fully
-    narrower = _shared_sketches(_two_at_a_time(shared.filter(~rare)))
+    narrower = materialize(_shared_sketches(_two_at_a_time(shared.filter(~rare))), "shared-pairs-of-sketches")
     found = _all_pairs(shared.filter(rare), least).union(_all_pairs(narrower.filter(rare), least))
     return found.union(_to_centres(narrower.filter(~rare), least)).distinct()
 
@@ -237,20 +237,22 @@ def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return both.filter(_similarity(F.col("a"), F.col("b"), least) >= least).select("one", "other")
 
 
-def _linked_texts(texts: DataFrame, least: float) -> DataFrame:
+def _linked_texts(described: DataFrame, least: float) -> DataFrame:
     """``text_key`` and ``root``, the text that names its group, for every text near to another.
 
     Texts are first compared with the centres of their sketches, which settles most
     groups with few comparisons, then with what other groups share their sketches.
     """
-    number = (F.octet_length("shingles") / 4).cast("long").alias("number")
-    members = texts.select("text_key", number, F.explode("sketches").alias("sketch"))
-    first = _to_centres(_shared_sketches(members.withColumn("root", F.col("text_key"))), least).distinct()
-    roots = connected_components(_links(first, texts, least))
-    settled = members.join(roots.withColumnsRenamed({"node": "text_key"}), "text_key", "left")
-    settled = settled.withColumn("root", F.coalesce("root", "text_key"))
-    rest = _links(remaining_candidates(settled, least), texts, least)
-    return connected_components(roots.union(rest)).withColumnsRenamed({"node": "text_key"})
+    texts = described.filter(F.size("sketches") > 0)
+    members = texts.select("text_key", "number", "sketches").dropDuplicates(["text_key"])
+    members = members.select("text_key", "number", F.col("text_key").alias("root"), F.explode("sketches").alias("sketch"))
+    shared = materialize(_shared_sketches(members), "shared-sketches")
+    held = texts.select("text_key", "shingles").join(shared.select("text_key").distinct(), "text_key", "left_semi")
+    held = materialize(held.dropDuplicates(["text_key"]), "candidate-texts")
+    roots = connected_components(_links(_to_centres(shared, least).distinct(), held, least))
+    settled = shared.drop("root", "holders").join(roots.withColumnsRenamed({"node": "text_key"}), "text_key", "left")
+    rest = remaining_candidates(settled.withColumn("root", F.coalesce("root", "text_key")), least)
+    return connected_components(roots.union(_links(rest, held, least))).withColumnsRenamed({"node": "text_key"})
 
 
 def near_duplicate_groups(df: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = 0.8) -> DataFrame:
@@ -265,9 +267,9 @@ def near_duplicate_groups(df: DataFrame, text: str = "text", key: str = "doc_id"
     """
     describe = F.pandas_udf(_describe, "text_key binary, shingles binary, sketches array<long>")
     described = df.select(F.col(key).alias("id"), describe(F.col(text)).alias("d")).select("id", "d.*")
+    described = described.withColumn("number", (F.octet_length("shingles") / 4).cast("long"))
     described = materialize(described, "sketches")
-    texts = described.filter(F.size("sketches") > 0).dropDuplicates(["text_key"])
-    roots = _linked_texts(texts, similarity)
+    roots = _linked_texts(described, similarity)
     copies = described.filter(F.col("text_key").isNotNull()).groupBy("text_key")
     copies = copies.agg(F.min("id").alias("least"), F.count("*").alias("copies")).join(roots, "text_key", "left")
     copies = copies.withColumn("root", F.coalesce("root", "text_key"))
