@@ -27,6 +27,7 @@ DRAWN = 4
 SKETCHES = 20
 BASE = 0x2545F4914F6CDD1D
 BLOCK = 1 << 20
+BITMAP = 1 << 27
 
 
 @functools.cache
@@ -122,18 +123,32 @@ def sketches(h: np.ndarray, text: np.ndarray, count: int) -> np.ndarray:
     return out
 
 
-def _describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+def _described(series: pd.Series) -> Iterator[tuple[list[bytes | None], np.ndarray, np.ndarray]]:
+    """Keys, shingle hashes and the text each shingle is in, for one block of texts after the other."""
+    for _, texts in blocks([t or "" for t in series], BLOCK):
+        words, text = word_hashes(texts)
+        yield text_keys(words, text, len(texts)), *shingles(words, text)
+
+
+def _sketched(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for series in batches:
-        keys, parts, drawn = [], [], []
-        for _, texts in blocks([t or "" for t in series], BLOCK):
-            words, text = word_hashes(texts)
-            keys += text_keys(words, text, len(texts))
-            h, text = shingles(words, text)
-            cuts = np.searchsorted(text, np.arange(len(texts) + 1))
+        keys, number, drawn = [], [], []
+        for block, h, text in _described(series):
+            keys += block
+            number += np.bincount(text, minlength=len(block)).tolist()
+            drawn += [row[row > 0].astype(np.int64) for row in sketches(h, text, len(block))]
+        yield pd.DataFrame({"text_key": keys, "number": number, "sketches": drawn})
+
+
+def _sequences(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    for series in batches:
+        keys, parts = [], []
+        for block, h, text in _described(series):
+            keys += block
+            cuts = np.searchsorted(text, np.arange(len(block) + 1))
             short = (h >> np.uint64(32)).astype("<u4")
             parts += [short[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
-            drawn += [row[row > 0].astype(np.int64) for row in sketches(h, text, len(texts))]
-        yield pd.DataFrame({"text_key": keys, "shingles": parts, "sketches": drawn})
+        yield pd.DataFrame({"text_key": keys, "shingles": parts})
 
 
 def aligned_similarity(one: bytes, other: bytes, least: float) -> float:
@@ -174,12 +189,30 @@ def _alike_in_length(one: Column, other: Column, least: float) -> Column:
     return F.least(one, other) * (1 + least) >= (one + other) * least
 
 
+def _among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``keys``, and few others.
+
+    ``keys`` are told by a bitmap that is broadcast; its size is fixed, at most 16 MB. So rows without
+    a partner need not be shuffled to find that out.
+    """
+
+    def slot() -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(BITMAP))
+
+    bits = keys.select(F.bitmap_bucket_number(slot()).alias("_part"), F.bitmap_bit_position(slot()).alias("_place"))
+    bits = bits.repartition("_part").groupBy("_part").agg(F.bitmap_construct_agg("_place").alias("_bits"))
+    held = rows.withColumn("_part", F.bitmap_bucket_number(slot())).join(F.broadcast(bits), "_part")
+    place = F.bitmap_bit_position(slot())
+    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return held.filter(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def _shared_sketches(members: DataFrame) -> DataFrame:
     """The members of sketches that texts of several groups share, with the number ``holders`` of such texts."""
-    counts = members.groupBy("sketch").agg(
-        F.count("*").alias("holders"), F.min("root").alias("_least"), F.max("root").alias("_most")
-    )
-    return members.join(counts.filter("_least != _most").select("sketch", "holders"), "sketch")
+    root = F.xxhash64("root")
+    counts = members.groupBy("sketch").agg(F.count("*").alias("holders"), F.min(root).alias("_least"), F.max(root).alias("_most"))
+    counts = materialize(counts.filter("_least != _most").select("sketch", "holders"), "sketch-counts")
+    return _among(members, counts, "sketch").join(counts, "sketch")
 
 
 def _to_centres(shared: DataFrame, least: float) -> DataFrame:
@@ -231,23 +264,29 @@ def remaining_candidates(members: DataFrame, least: float, compared_fully: int =
 def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The ``pairs`` whose shingles align well enough; the shingles of ``other`` travel to those of ``one``."""
     pairs = materialize(pairs, "candidates")
-    sent = texts.join(pairs.select(F.col("other").alias("text_key")).distinct(), "text_key", "left_semi")
-    sent = materialize(sent.select(F.col("text_key").alias("other"), F.col("shingles").alias("b")), "compared-texts")
-    both = pairs.join(sent, "other").join(texts.select(F.col("text_key").alias("one"), F.col("shingles").alias("a")), "one")
+
+    def side(name: str, shingles: str) -> DataFrame:
+        held = _among(texts, pairs.select(F.col(name).alias("text_key")), "text_key")
+        return held.withColumnsRenamed({"text_key": name, "shingles": shingles})
+
+    both = pairs.join(side("other", "b"), "other").join(side("one", "a"), "one")
     return both.filter(_similarity(F.col("a"), F.col("b"), least) >= least).select("one", "other")
 
 
-def _linked_texts(described: DataFrame, least: float) -> DataFrame:
+def _linked_texts(rows: DataFrame, described: DataFrame, least: float) -> DataFrame:
     """``text_key`` and ``root``, the text that names its group, for every text near to another.
 
     Texts are first compared with the centres of their sketches, which settles most
     groups with few comparisons, then with what other groups share their sketches.
+    Only texts that share a sketch are read again from ``rows`` for their shingles.
     """
     texts = described.filter(F.size("sketches") > 0)
     members = texts.select("text_key", "number", "sketches").dropDuplicates(["text_key"])
     members = members.select("text_key", "number", F.col("text_key").alias("root"), F.explode("sketches").alias("sketch"))
     shared = materialize(_shared_sketches(members), "shared-sketches")
-    held = texts.select("text_key", "shingles").join(shared.select("text_key").distinct(), "text_key", "left_semi")
+    held = _among(rows, _among(texts.select("text_key", "text_hash"), shared, "text_key"), "text_hash")
+    sequence = F.pandas_udf(_sequences, "text_key binary, shingles binary")
+    held = held.select(sequence("text").alias("d")).select("d.*")
     held = materialize(held.dropDuplicates(["text_key"]), "candidate-texts")
     roots = connected_components(_links(_to_centres(shared, least).distinct(), held, least))
     settled = shared.drop("root", "holders").join(roots.withColumnsRenamed({"node": "text_key"}), "text_key", "left")
@@ -263,13 +302,12 @@ def near_duplicate_groups(df: DataFrame, text: str = "text", key: str = "doc_id"
     words, whatever their case and punctuation, are copies. ``group_id`` is the least
     key in the group. A row whose text is null or without words is a group of
     its own. Rows with a null key belong to groups but do not name them. ``df`` is
-    read once.
+    read twice, the second time for the texts that may be near to another.
     """
-    describe = F.pandas_udf(_describe, "text_key binary, shingles binary, sketches array<long>")
-    described = df.select(F.col(key).alias("id"), describe(F.col(text)).alias("d")).select("id", "d.*")
-    described = described.withColumn("number", (F.octet_length("shingles") / 4).cast("long"))
-    described = materialize(described, "sketches")
-    roots = _linked_texts(described, similarity)
+    rows = df.select(F.col(key).alias("id"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("text_hash"))
+    sketch = F.pandas_udf(_sketched, "text_key binary, number long, sketches array<long>")
+    described = materialize(rows.select("id", "text_hash", sketch("text").alias("d")).select("id", "text_hash", "d.*"), "sketches")
+    roots = _linked_texts(rows.select("text", "text_hash"), described, similarity)
     copies = described.filter(F.col("text_key").isNotNull()).groupBy("text_key")
     copies = copies.agg(F.min("id").alias("least"), F.count("*").alias("copies")).join(roots, "text_key", "left")
     copies = copies.withColumn("root", F.coalesce("root", "text_key"))
