@@ -28,6 +28,9 @@ SKETCHES = 20
 BASE = 0x2545F4914F6CDD1D
 BLOCK = 1 << 20
 BITMAP = 1 << 27
+SLOTS, PARTS = 1 << 22, 64
+#: Texts whose numbers of shingles differ by less than this factor are in one range of lengths.
+RANGE = 1.05
 
 
 @functools.cache
@@ -230,35 +233,85 @@ def _to_centres(shared: DataFrame, least: float) -> DataFrame:
 
 def _all_pairs(shared: DataFrame, least: float) -> DataFrame:
     """Pair the holders of every sketch with each other, unless they are in one group already."""
-    holders = F.array_sort(F.collect_list(F.struct("text_key", "number", "root")))
-    each = shared.groupBy("sketch").agg(holders.alias("held")).select(F.posexplode("held").alias("place", "a"), "held")
-    pairs = each.select("a", F.explode(F.slice("held", F.col("place") + 2, F.size("held"))).alias("b"))
-    pairs = pairs.filter(F.col("a.root") != F.col("b.root"))
+    groups = shared.groupBy("sketch", "root").agg(F.collect_list(F.struct("text_key", "number")).alias("texts"))
+    held = F.array_sort(F.collect_list(F.struct("root", "texts")))
+    each = groups.groupBy("sketch").agg(held.alias("held")).select(F.posexplode("held").alias("place", "one"), "held")
+    pairs = each.select("one", F.explode(F.slice("held", F.col("place") + 2, F.size("held"))).alias("other"))
+    pairs = pairs.select(F.explode("one.texts").alias("a"), "other").select("a", F.explode("other.texts").alias("b"))
     pairs = pairs.filter(_alike_in_length(F.col("a.number"), F.col("b.number"), least))
     return pairs.select(F.col("a.text_key").alias("one"), F.col("b.text_key").alias("other"))
 
 
-def _two_at_a_time(shared: DataFrame) -> DataFrame:
-    """The same texts by every two of their sketches, which far fewer texts have in common than one."""
-    held = shared.groupBy("text_key", "number", "root").agg(F.array_sort(F.collect_set("sketch")).alias("held"))
-    twos = F.flatten(
-        F.transform("held", lambda x, i: F.transform(F.slice("held", i + 2, F.size("held")), lambda y: F.xxhash64(x, y)))
-    )
-    return held.select("text_key", "number", "root", F.explode(twos).alias("sketch"))
+def _frequencies(texts: DataFrame) -> np.ndarray:
+    """How often shingles occur in ``texts``, up to 255, in a table of fixed size in which some share a slot."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(SLOTS, dtype=np.uint8)
+        for batch in batches:
+            slots, seen = np.unique(np.frombuffer(b"".join(batch["shingles"]), "<u4") % SLOTS, return_counts=True)
+            total[slots] = np.minimum(total[slots] + seen, 255)
+        parts = total.reshape(PARTS, -1)
+        yield pd.DataFrame({"part": np.arange(PARTS), "seen": [p.tobytes() for p in parts]})
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(SLOTS // PARTS, dtype=np.int64)
+        for seen in rows["seen"]:
+            total += np.frombuffer(seen, np.uint8)
+        return pd.DataFrame({"part": rows["part"][:1], "seen": [np.minimum(total, 255).astype(np.uint8).tobytes()]})
 
+    kind = "part int, seen binary"
+    merged = texts.select("shingles").mapInPandas(add, kind).groupBy("part").applyInPandas(merge, kind).collect()
+    return np.frombuffer(b"".join(r["seen"] for r in sorted(merged)) or bytes(SLOTS), np.uint8)
 
-def remaining_candidates(members: DataFrame, least: float, compared_fully: int = 12) -> DataFrame:
+
+def rarest_shingles(shingles: bytes, frequencies: np.ndarray, least: float) -> np.ndarray:
+    """Keys of which any two texts as similar as ``least`` have one in common.
+
+    Such texts share so many shingles that, with those of both in one order, one is among the
+    first few of each. The order starts with the rarest, so a passage that many texts
+    share gives no keys unless it alone makes them similar. How many are needed depends on the
+    lengths of both, so there are keys for every range of lengths that the other may have.
+    """
+    held = np.frombuffer(shingles, "<u4")
+    number = len(held)
+    seen = frequencies[held % SLOTS].astype(np.uint64)
+    ranked = np.unique(seen << np.uint64(32) | held)
+    alone = np.searchsorted(ranked, np.uint64(2) << np.uint64(32))  # no other text has these
+    own = int(np.log(number) / np.log(RANGE))
+    keys = []
+    for other in range(int(np.log(number * least) / np.log(RANGE)) - 1, int(np.log(number / least) / np.log(RANGE)) + 2):
+        shortest = max(RANGE**other * (1 - 1e-9), number * least)
+        needed = int(np.ceil(least * (number + shortest) / (1 + least) - 1e-6))
+        first = ranked[alone : max(len(ranked) - needed + 1, 0)] & np.uint64(2**32 - 1)
+        lengths = np.uint64(min(own, other) + 1 << 16 | max(own, other) + 1)
+        keys.append(mix(first * GOLDEN + lengths))
+    return np.concatenate(keys).astype(np.int64)
+
+
+def _by_rarest_shingles(texts: DataFrame, least: float) -> DataFrame:
+    """``texts`` with ``rarest_shingles`` in place of sketches."""
+    frequencies = _frequencies(texts)
+
+    @F.pandas_udf("array<long>")
+    def keys(series: pd.Series) -> pd.Series:
+        return pd.Series([rarest_shingles(s, frequencies, least) for s in series], dtype="object")
+
+    return texts.select("text_key", "number", "root", F.explode(keys("shingles")).alias("sketch"))
+
+
+def remaining_candidates(members: DataFrame, texts: DataFrame, least: float, compared_fully: int = 12) -> DataFrame:
     """Pairs of texts that share a sketch but are in different groups so far.
 
-    A sketch with up to ``compared_fully`` holders gives all their pairs. Near texts share
-    several sketches, so holders of more common ones are brought together by two sketches at
-    a time; if even these are common, by their centre.
+    A sketch with up to ``compared_fully`` holders gives all their pairs. Holders of more
+    common ones, such as texts written on one form, are paired if they share one of their
+    rarest shingles, as all near texts do. ``texts`` has the shingles of all members.
     """
     shared = materialize(_shared_sketches(members), "shared-sketches")
     rare = F.col("holders") <= compared_fully
-    narrower = materialize(_shared_sketches(_two_at_a_time(shared.filter(~rare))), "shared-pairs-of-sketches")
-    found = _all_pairs(shared.filter(rare), least).union(_all_pairs(narrower.filter(rare), least))
-    return found.union(_to_centres(narrower.filter(~rare), least)).distinct()
+    common = shared.filter(~rare).select("text_key", "number", "root").distinct()
+    common = materialize(_among(texts, common, "text_key").join(common, "text_key"), "texts-of-common-sketches")
+    keyed = materialize(_by_rarest_shingles(common, least), "rarest-shingles")
+    return _all_pairs(shared.filter(rare), least).union(_all_pairs(_shared_sketches(keyed), least)).distinct()
 
 
 def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -290,7 +343,7 @@ def _linked_texts(rows: DataFrame, described: DataFrame, least: float) -> DataFr
     held = materialize(held.dropDuplicates(["text_key"]), "candidate-texts")
     roots = connected_components(_links(_to_centres(shared, least).distinct(), held, least))
     settled = shared.drop("root", "holders").join(roots.withColumnsRenamed({"node": "text_key"}), "text_key", "left")
-    rest = remaining_candidates(settled.withColumn("root", F.coalesce("root", "text_key")), least)
+    rest = remaining_candidates(settled.withColumn("root", F.coalesce("root", "text_key")), held, least)
     return connected_components(roots.union(_links(rest, held, least))).withColumnsRenamed({"node": "text_key"})
 
 
