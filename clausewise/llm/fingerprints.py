@@ -47,7 +47,10 @@ def entropy_levels(data: np.ndarray) -> np.ndarray:
 
 
 def selected_features(data: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    """Hashes of the selected windows in text order; short texts give all their windows of 5 bytes."""
+    """Hashes of the selected windows in text order; short texts give all their windows of 5 bytes.
+
+    Where no window is the rarest in ``WINS`` stretches, those that are it most often are selected, each once.
+    """
     if len(data) < SHORT:
         width = min(SHORT_WIDTH, len(data))
         windows = np.lib.stride_tricks.sliding_window_view(data, width) if width else np.zeros((0, 0), np.uint8)
@@ -59,12 +62,12 @@ def selected_features(data: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     while 2 * width <= min(STRETCH, len(rank)):
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     wins = np.bincount(least & 0xFFFFFFFF, minlength=len(rank))
-    places = np.flatnonzero(wins >= WINS)
+    places = np.flatnonzero(wins >= min(WINS, wins.max()))
     windows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, WIDTH)[places]).view(np.uint64)
     h = np.zeros(len(places), dtype=np.uint64)
     for i in range(windows.shape[1]):
         h = mix(h * GOLDEN + windows[:, i])
-    return h
+    return h if wins.max() >= WINS else np.unique(h)
 
 
 def filters(text: str, rarity: np.ndarray) -> np.ndarray:

@@ -26,6 +26,15 @@ def test_fingerprints_tell_edited_texts_from_others(spark):
     assert found[30].near_next == 1 and found[30].n_chars == 0
 
 
+def test_every_text_has_a_fingerprint():
+    draw, rarity = random.Random(5), np.arange(256)
+    texts = ["ha " * 50, "-" * 200, "ha " * 5000]
+    texts += [" ".join("".join(draw.choices("abcdefghijklm", k=6)) for _ in range(30))[: 128 + i % 40] for i in range(300)]
+    found = [fingerprints.filters(text, rarity) for text in texts]
+    assert all(f.any() for f in found)
+    assert fingerprints.likeness(found[0], found[1]) < 0.2 and fingerprints.likeness(found[0], found[2]) == 1
+
+
 def test_entropy_changes_with_the_bytes_that_enter_and_leave():
     data = np.frombuffer(random.Random(1).randbytes(40) * 3 + b"a" * 50, dtype=np.uint8)
     direct = [
