@@ -75,23 +75,26 @@ SAME = {
 HOLDER = r"^ (all rights reserved|(portions )?copyright( c)? .*[0-9]{4}.*|c [0-9]{4}.*) $"
 
 
+def _one_spelling(text: Column) -> Column:
+    for other, one in SAME.items():
+        text = F.replace(text, F.lit(other), F.lit(one))
+    return text
+
+
 def canonical_lines(text: Column) -> Column:
     """The lines in lower case, with single spaces for punctuation, one spelling for equal words, no copyright lines."""
 
     def canonical(line: Column) -> Column:
         out = F.concat(F.lit(" "), F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-        out = F.replace(out, F.lit("  "), F.lit(" "))
-        changed = out
-        for other, one in SAME.items():
-            changed = F.replace(changed, F.lit(other), F.lit(one))
-        return F.when(F.contains(out, F.lit("licen")) | F.contains(out, F.lit("copyright")), changed).otherwise(out)
+        return _one_spelling(F.replace(out, F.lit("  "), F.lit(" ")))
 
     lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), canonical)
     return F.filter(lines, lambda line: (F.char_length(line) > 2) & ~line.rlike(HOLDER))
 
 
 def _whole(lines: Column) -> Column:
-    return F.replace(F.array_join(lines, ""), F.lit("  "), F.lit(" "))
+    """The joined lines; spellings that a line end had broken become one here."""
+    return _one_spelling(F.replace(F.array_join(lines, ""), F.lit("  "), F.lit(" ")))
 
 
 def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
