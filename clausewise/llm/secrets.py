@@ -34,6 +34,14 @@ WINDOW = 20
 CANDIDATE = f"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 #: Least entropy in bits a character of a window, by the characters the string is made of.
 HEX_BITS, MIXED_BITS = 3.0, 3.8
+#: The same for runs of letters and digits of fewer kinds, each with a pattern that keys have but joined words, slugs and paths lack.
+RUN = f"[A-Za-z0-9]{{{WINDOW},}}"
+CONSONANTS = "(?i)[b-df-hj-np-tv-xz]{6}"
+RUNS = (
+    ("^([a-z0-9]*[0-9][a-z0-9]*|[A-Z0-9]*[0-9][A-Z0-9]*)$", "([0-9]+[A-Za-z]+){2}", 3.6),
+    ("^([a-z]+|[A-Z]+)$", CONSONANTS, 3.7),
+    ("^[A-Za-z]+$", CONSONANTS, 3.9),
+)
 #: Strings of this form are no secrets: documentation keys, alphabets, and universally unique identifiers.
 ALLOWED = r"(?i)example|0123456789|abcdefgh|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
 SPANS = "array<struct<start: int, place: int, end: int, kind: string>>"
@@ -91,11 +99,18 @@ def window_entropy(string: Column) -> Column:
 
 
 def looks_random(string: Column, allowed: str = ALLOWED) -> Column:
-    """Whether a string mixes digits and letters as randomly as a key does and is not on the allow-list."""
+    """Whether a string mixes its characters as randomly as a key does and is not on the allow-list.
+
+    Strings of digits and letters of both cases are judged whole, others by their first long run of letters and digits.
+    """
     is_hex = string.rlike("^([0-9a-f]+|[0-9A-F]+)$") & string.rlike("[0-9]") & string.rlike("[A-Fa-f]")
     mixed = string.rlike("[0-9]") & string.rlike("[a-z]") & string.rlike("[A-Z]")
     bits = F.when(is_hex, F.lit(HEX_BITS)).when(mixed, F.lit(MIXED_BITS))
-    return F.when(bits.isNull() | string.rlike(allowed), False).otherwise(window_entropy(string) >= bits)
+    run, run_bits = F.regexp_extract(string, RUN, 0), F.lit(None).cast("double")
+    for made_of, unlike_words, least in reversed(RUNS):
+        run_bits = F.when(run.rlike(made_of), F.when(run.rlike(unlike_words), F.lit(least))).otherwise(run_bits)
+    judged, least = F.when(bits.isNull(), run).otherwise(string), F.coalesce(bits, run_bits)
+    return F.when(least.isNull() | string.rlike(allowed), False).otherwise(window_entropy(judged) >= least)
 
 
 def find_secrets(df: DataFrame, text: str = "text", allowed: str = ALLOWED) -> DataFrame:
