@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clausewise.llm import (
     fingerprints,
     language,
+    lexicon,
     licenses,
     lines,
     mixing,
@@ -117,3 +118,17 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether every page's URL is wanted, by rule or else by its likeness to those that rules allow."""
     judged = urls.judge_urls(_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of the token ids of every document and of the text that they decode to."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    frequent = lexicon.compile_lexicon(lexicon.frequent_words(docs), tokenizer)
+    coded = lexicon.decode(lexicon.encode(docs, tokenizer, frequent), tokenizer)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
