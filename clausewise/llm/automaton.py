@@ -61,6 +61,8 @@ def build(words: list[bytes]) -> Automaton:
 def step(automaton: Automaton, states: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The arcs that ``letters`` take from ``states``, and which of the states have one."""
     keys = states * 256 + letters
+    if not len(automaton.arcs):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
     arcs = np.minimum(np.searchsorted(automaton.arcs, keys), len(automaton.arcs) - 1)
     return arcs, automaton.arcs[arcs] == keys
 
@@ -68,7 +70,7 @@ def step(automaton: Automaton, states: np.ndarray, letters: np.ndarray) -> tuple
 def places(automaton: Automaton, words: list[bytes]) -> np.ndarray:
     """The place of each word among the sorted words of the automaton, -1 for others."""
     out = np.full(len(words), -1, np.int64)
-    if not len(automaton.arcs) or not words:
+    if not words:
         return out
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     starts = np.cumsum(lengths) - lengths
