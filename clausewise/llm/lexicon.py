@@ -28,9 +28,9 @@ from clausewise.session import work_dir
 from clausewise.sources.tables import materialize
 from clausewise.streaming.sinks import _fs_path
 
-BLOCK = 1 << 22
+BLOCK = 1 << 21
 #: Words kept in memory by one Python worker, and while counting.
-CACHED_WORDS, COUNTED_WORDS = 500_000, 1_000_000
+CACHED_WORDS, COUNTED_WORDS = 400_000, 1_000_000
 #: Longer words are left to the tokenizer; they are rare.
 LONGEST = 24
 
@@ -56,14 +56,17 @@ def load_tokenizer(description: str) -> Tokenizer:
     return tokenizer
 
 
-def merge_words(tokenizer: Tokenizer, words: list[str]) -> list[np.ndarray]:
-    """The token ids of every word, by the tokenizer's merges."""
-    if not words:
-        return []
+def merge_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """The token ids of every word, by the tokenizer's merges, as little-endian 32-bit integers."""
     encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
     owner = np.array(encoded.word_ids, dtype=np.int64)
-    cuts = np.searchsorted(owner, np.arange(1, len(words)))
-    return np.split(np.array(encoded.ids, dtype="<u4"), cuts)
+    return _slices(np.array(encoded.ids, dtype="<u4").tobytes(), np.searchsorted(owner, np.arange(len(words) + 1)))
+
+
+def _slices(data: bytes | memoryview, ends: np.ndarray) -> list[bytes]:
+    """The parts of ``data`` between consecutive ``ends``, which count 32-bit integers."""
+    ends = (4 * ends).tolist()
+    return [bytes(data[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
 
 
 def _counted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -108,16 +111,15 @@ def compile_lexicon(words: DataFrame, tokenizer_file: str) -> Lexicon:
     spark = words.sparkSession
     description = Path(tokenizer_file).read_text(encoding="utf-8")
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def ids(series: pd.Series) -> pd.Series:
         return pd.Series(merge_words(load_tokenizer(description), series.tolist()), dtype="object")
 
     table = words.filter(F.octet_length("word") <= LONGEST).select(F.encode("word", "UTF-8").alias("word"), ids("word").alias("ids"))
-    table = table.toArrow().sort_by("word").combine_chunks()
-    automaton = build(table["word"].to_pylist())
-    held = pa.concat_arrays(table["ids"].chunks) if table["ids"].num_chunks else pa.array([], pa.list_(pa.int32()))
-    numbers = held.value_lengths().to_numpy(zero_copy_only=False)
-    arrays = [*automaton[:4], np.append(0, np.cumsum(numbers)), held.flatten().to_numpy(zero_copy_only=False)]
+    table = table.toArrow().sort_by("word")
+    automaton, held = build(table["word"].to_pylist()), table["ids"].to_pylist()
+    ends = np.cumsum([0, *(len(x) // 4 for x in held)])
+    arrays = [*automaton[:4], ends, np.frombuffer(b"".join(held), "<i4")]
     file = f"{work_dir(spark, 'lexicon')}/lexicon-{np.random.default_rng().integers(2**62)}.bin"
     system, path = _fs_path(spark, file)
     out = system.create(path, True)
@@ -134,8 +136,8 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = load_tokenizer(description)
         mapped = np.memmap(SparkFiles.get(lexicon.file), "<i4", "r")
-        *automaton, self.starts, self.ids = np.split(mapped, np.cumsum(lexicon.lengths)[:-1])
-        self.frequent = Automaton(*automaton, lexicon.start)
+        *automaton, self.ends, ids = np.split(mapped, np.cumsum(lexicon.lengths)[:-1])
+        self.frequent, self.ids = Automaton(*automaton, lexicon.start), memoryview(ids).cast("B")
 
     def learn(self, words: list[str]) -> None:
         """Look up the words that are not known yet in the transducer, and merge those it lacks."""
@@ -144,12 +146,12 @@ class WordIds(dict):
             self.clear()
             new = list(set(words))
         found = places(self.frequent, [w.encode() for w in new])
-        for i in np.flatnonzero(found >= 0).tolist():
-            first, end = self.starts[found[i] : found[i] + 2]
-            self[new[i]] = self.ids[first:end].tobytes()
+        held = np.flatnonzero(found >= 0)
+        firsts, ends = (4 * self.ends[found[held]]).tolist(), (4 * self.ends[found[held] + 1]).tolist()
+        for i, first, end in zip(held.tolist(), firsts, ends, strict=True):
+            self[new[i]] = bytes(self.ids[first:end])
         unseen = [new[i] for i in np.flatnonzero(found < 0).tolist()]
-        for word, ids in zip(unseen, merge_words(self.tokenizer, unseen), strict=True):
-            self[word] = ids.tobytes()
+        self.update(zip(unseen, merge_words(self.tokenizer, unseen), strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The token ids of every text."""
@@ -193,6 +195,8 @@ def decode(df: DataFrame, tokenizer_file: str, ids: str = "ids") -> DataFrame:
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load_tokenizer(description.value)
         for batch in batches:
-            yield pa.array([tokenizer.decode(row or [], skip_special_tokens=False) for row in batch.to_pylist()], pa.string())
+            held, ends = batch.values.to_numpy(), batch.offsets.to_numpy()
+            rows = (held[a:b].tolist() for a, b in zip(ends, ends[1:], strict=False))
+            yield pa.array((tokenizer.decode(row, skip_special_tokens=False) for row in rows), pa.string())
 
     return df.withColumn("decoded", texts(F.col(ids)))
