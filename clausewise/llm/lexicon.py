@@ -30,7 +30,7 @@ from clausewise.streaming.sinks import _fs_path
 
 BLOCK = 1 << 21
 #: Words kept in memory by one Python worker, and while counting.
-CACHED_WORDS, COUNTED_WORDS = 400_000, 1_000_000
+CACHED_WORDS, COUNTED_WORDS = 300_000, 1_000_000
 #: Longer words are left to the tokenizer; they are rare.
 LONGEST = 24
 
@@ -168,6 +168,13 @@ def word_ids(description: str, lexicon: Lexicon) -> WordIds:
     return WordIds(description, lexicon)
 
 
+def _pieces(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """The batches in pieces small enough for Python objects of all their texts or ids."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def encode(df: DataFrame, tokenizer_file: str, lexicon: Lexicon, text: str = "text") -> DataFrame:
     """``df`` with ``ids``, the token ids of each text without special tokens added; a null text has none.
 
@@ -179,7 +186,7 @@ def encode(df: DataFrame, tokenizer_file: str, lexicon: Lexicon, text: str = "te
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = word_ids(description.value, lexicon)
-        for batch in batches:
+        for batch in _pieces(batches):
             found = list(known.encode([t or "" for t in batch.to_pylist()]))
             ends = np.cumsum([0, *(len(x) // 4 for x in found)])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
@@ -194,7 +201,7 @@ def decode(df: DataFrame, tokenizer_file: str, ids: str = "ids") -> DataFrame:
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load_tokenizer(description.value)
-        for batch in batches:
+        for batch in _pieces(batches):
             held, ends = batch.values.to_numpy(), batch.offsets.to_numpy()
             rows = (held[a:b].tolist() for a, b in zip(ends, ends[1:], strict=False))
             yield pa.array((tokenizer.decode(row, skip_special_tokens=False) for row in rows), pa.string())
