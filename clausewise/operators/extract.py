@@ -56,7 +56,8 @@ FIELD_NAMES = ["governing_law", "party_1_name", "party_2_name", "contract_type"]
 MAX_BROADCAST_KEYS = 5_000_000
 
 
-def _checked_broadcast(keys: DataFrame) -> DataFrame:
+def checked_broadcast(keys: DataFrame) -> DataFrame:
+    """``keys``, broadcast if their number allows it."""
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
@@ -75,7 +76,7 @@ def first_versions(files: DataFrame) -> DataFrame:
     rewritten = per_path.where(F.col("_versions") > 1).select(
         F.col("path").alias("_rw_path"), F.col("_first.modification_time").alias("_rw_time"), F.col("_first.length").alias("_rw_len")
     )
-    joined = files.join(_checked_broadcast(rewritten), files["path"] == F.col("_rw_path"), "left")
+    joined = files.join(checked_broadcast(rewritten), files["path"] == F.col("_rw_path"), "left")
     columns = ["path", "modification_time", "length", "content"]
     single = joined.where(F.col("_rw_path").isNull()).select(*columns)
     # Only rewritten paths can hold several rows; exact copies among them collapse to one.
