@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clausewise.operators import answers, chunks, densesearch, models, responses, textsearch, vectorsearch
+from clausewise.operators import answers, chunks, densesearch, feedback, models, responses, textsearch, vectorsearch
 from clausewise.session import work_dir
 from clausewise.sources.tables import materialize, read_table, write_table
 
@@ -196,3 +196,8 @@ def index_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def question_outcomes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily counts of question outcomes (answered, no results, syncing, errors, skipped)."""
     return responses.outcomes_by_day(read_table(spark, tables_dir, "questions"), read_table(spark, tables_dir, "search_responses"))
+
+
+def answer_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which types of questions, and which documents behind the answers, users rate well or badly."""
+    return feedback.answer_feedback(read_table(spark, tables_dir, "answer_ratings"), _hits(spark, tables_dir))

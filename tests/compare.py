@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "contract_files", "contract_elements", "contract_catalog", "index_chunks", "questions",
-    "search_responses", "quality_rules", "clause_reviews", "embeddings", "question_vectors", "chunk_vectors", "pdf_pages",
+    "search_responses", "quality_rules", "clause_reviews", "embeddings", "question_vectors", "chunk_vectors", "pdf_pages", "answer_ratings",
 ]
 
 
