@@ -299,19 +299,77 @@ def _by_rarest_shingles(texts: DataFrame, least: float) -> DataFrame:
     return texts.select("text_key", "number", "root", F.explode(keys("shingles")).alias("sketch"))
 
 
+def common_counts(shingles: list[bytes], columns: int = 2048) -> np.ndarray:
+    """How many shingles each two of the texts have in common."""
+    held = np.frombuffer(b"".join(shingles), "<u4")
+    owner = np.repeat(np.arange(len(shingles)), [len(s) // 4 for s in shingles])
+    _, number, times = np.unique(held, return_inverse=True, return_counts=True)
+    column = np.cumsum(times > 1) - 1
+    owner, number = owner[times[number] > 1], column[number[times[number] > 1]]
+    order = np.argsort(number, kind="stable")
+    owner, number = owner[order], number[order]
+    counts = np.zeros((len(shingles), len(shingles)), np.float32)
+    for first in range(0, int(number.max(initial=-1)) + 1, columns):
+        part = slice(*np.searchsorted(number, [first, first + columns]))
+        has = np.zeros((len(shingles), columns), np.float32)
+        has[owner[part], number[part] - first] = 1
+        counts += has @ has.T
+    return counts
+
+
+def joining_links(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Links that join all groups (``root``) of which two texts in ``rows`` are near; one link for each joining."""
+    shingles, keys = rows["shingles"].tolist(), rows["text_key"].tolist()
+    number = np.array([len(s) // 4 for s in shingles])
+    group = np.unique(rows["root"].tolist(), return_inverse=True)[1]
+    needed = least * (number[:, None] + number) / (1 + least) - 1e-3
+    one, other = np.nonzero(np.triu(common_counts(shingles) >= needed, 1))
+    links = []
+    while len(one := one[apart := group[one] != group[other]]):
+        other = other[apart]
+        for at, (i, j) in enumerate(zip(one.tolist(), other.tolist(), strict=True), 1):
+            if aligned_similarity(shingles[i], shingles[j], least) >= least:
+                links.append((keys[i], keys[j]))
+                group[group == group[j]] = group[i]
+                break
+        one, other = one[at:], other[at:]
+    return pd.DataFrame(links, columns=["one", "other"])
+
+
+def _crowded_links(shared: DataFrame, texts: DataFrame, least: float, block: int = 1024) -> DataFrame:
+    """Links between the groups of texts that hold common keys, found in blocks without writing out their pairs.
+
+    Texts that such keys connect are compared with each other: every block of about ``block`` texts meets every other block
+    in one task, so a text travels once for each block, not for each text.
+    """
+    keys = shared.select("text_key", F.unhex(F.hex("sketch")).alias("key"))
+    connected = connected_components(keys).select(F.col("node").alias("text_key"), F.col("root").alias("cluster"))
+    held = shared.select("text_key", "root").distinct().join(connected, "text_key", "left")
+    held = materialize(held.withColumn("cluster", F.coalesce("cluster", "text_key")), "crowded")
+    sizes = held.groupBy("cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int").alias("own")
+    placed = held.join(sizes, "cluster").select("text_key", "root", "cluster", own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("met"))
+    placed = placed.withColumns({"low": F.least("own", "met"), "high": F.greatest("own", "met")})
+    blocks = placed.join(texts.select("text_key", "shingles"), "text_key").groupBy("cluster", "low", "high")
+    return blocks.applyInPandas(lambda rows: joining_links(rows, least), "one binary, other binary")
+
+
 def remaining_candidates(members: DataFrame, texts: DataFrame, least: float, compared_fully: int = 12) -> DataFrame:
-    """Pairs of texts that share a sketch but are in different groups so far.
+    """Pairs of texts that share a sketch but are in different groups so far, or links that join their groups.
 
     A sketch with up to ``compared_fully`` holders gives all their pairs. Holders of more
-    common ones, such as texts written on one form, are paired if they share one of their
-    rarest shingles, as all near texts do. ``texts`` has the shingles of all members.
+    common ones, such as texts written on one form, are candidates if they share one of their
+    rarest shingles, as all near texts do. Where many share even these, as edited copies of one text do, they are
+    compared in blocks, which give only the links that join groups. ``texts`` has the shingles of all members.
     """
     shared = materialize(_shared_sketches(members), "shared-sketches")
     rare = F.col("holders") <= compared_fully
     common = shared.filter(~rare).select("text_key", "number", "root").distinct()
     common = materialize(_among(texts, common, "text_key").join(common, "text_key"), "texts-of-common-sketches")
     keyed = materialize(_by_rarest_shingles(common, least), "rarest-shingles")
-    return _all_pairs(shared.filter(rare), least).union(_all_pairs(_shared_sketches(keyed), least)).distinct()
+    keyed = materialize(_shared_sketches(keyed), "shared-rarest")
+    links = _crowded_links(keyed.filter(~rare), common, least)
+    return _all_pairs(shared.filter(rare), least).union(_all_pairs(keyed.filter(rare), least)).union(links).distinct()
 
 
 def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
