@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from clausewise.llm.running import running_total
 
-CACHED_WORDS, CACHED_PARTS = 200_000, 400_000
+CACHED_WORDS, CACHED_PARTS = 500_000, 400_000
 
 
 class PartIds(dict):
