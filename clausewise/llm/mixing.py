@@ -77,7 +77,7 @@ def mix(df: DataFrame, size: Column, source: str = "source", key: str = "doc_id"
         start = turn * whole + F.col("_before")
         return F.struct(
             F.least(F.col("size"), budget - start).alias("words"),
-            progress(start / budget, F.lit(1.0), F.col("_weight")).alias("position"),
+            progress(F.try_divide(start, budget), F.lit(1.0), F.col("_weight")).alias("position"),
         )
 
     turns = F.sequence(F.lit(0).cast("long"), F.floor(budget / F.greatest(whole, F.lit(1))).cast("long"))

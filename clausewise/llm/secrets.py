@@ -30,7 +30,7 @@ SHAPES = (
 )
 WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 RANDOM = "random"
-WINDOW = 20
+WINDOW, PIECE = 20, 500
 CANDIDATE = f"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 #: Least entropy in bits a character of a window, by the characters the string is made of.
 HEX_BITS, MIXED_BITS = 3.0, 3.8
@@ -74,6 +74,21 @@ def _term(count: Column) -> Column:
 def window_entropy(string: Column) -> Column:
     """The highest entropy, in bits a character, of any ``WINDOW`` characters in a row; 0 for shorter strings.
 
+    Long strings are cut into pieces that overlap by all but one character of a window, so that the time grows with
+    the length alone.
+    """
+    pieces = F.array(F.regexp_extract_all(string, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)))
+
+    def overlapping(parts: Column) -> Column:
+        return F.transform(parts, lambda part, i: F.concat(F.right(F.coalesce(F.get(parts, i - 1), F.lit("")), F.lit(WINDOW - 1)), part))
+
+    found = F.transform(pieces, lambda parts: F.array_max(F.transform(overlapping(parts), _piece_entropy)))
+    return F.coalesce(F.get(found, F.lit(0)), F.lit(0.0))
+
+
+def _piece_entropy(string: Column) -> Column:
+    """``window_entropy`` of a short string.
+
     The window moves a character at a time and only the counts of the character
     that leaves and of the one that enters change.
     """

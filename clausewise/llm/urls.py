@@ -41,13 +41,13 @@ def _grams(df: DataFrame) -> DataFrame:
     return df.select("*", F.explode(F.transform(places, lambda i: F.substring(padded, i, F.lit(ORDER)))).alias("gram"))
 
 
-def train(examples: DataFrame, weight: float = 8.0, seen: int = 4, most_grams: int = 50_000) -> DataFrame:
+def train(examples: DataFrame, weight: float = 8.0, seen: int = 4) -> DataFrame:
     """``gram`` and ``ratio``: the log of how much likelier its last character is among accepted addresses.
 
     ``examples`` has ``address`` and ``accepted``. Each model's estimate for a context
     is smoothed with that of the next shorter context, which counts as ``weight``
-    characters. Grams of up to ``ORDER`` characters seen at least ``seen`` times are
-    kept, the ``most_grams`` most frequent of them, so the model's size is bounded.
+    characters. All grams of up to ``ORDER`` characters seen at least ``seen`` times are
+    kept, so the model grows with the examples.
     """
     yes, no = F.sum(F.col("accepted").cast("long")), F.sum((~F.col("accepted")).cast("long"))
     counts = _grams(examples).groupBy("gram").agg(yes.alias("yes"), no.alias("no"))
@@ -72,8 +72,7 @@ def train(examples: DataFrame, weight: float = 8.0, seen: int = 4, most_grams: i
             "grams",
         )
         kept = shorter if kept is None else kept.union(shorter)
-    table = kept.filter(F.col("seen") >= seen).select("gram", "seen", F.log(F.col("p_yes") / F.col("p_no")).alias("ratio"))
-    return table.orderBy(F.desc("seen"), "gram").limit(most_grams).select("gram", "ratio")
+    return kept.filter(F.col("seen") >= seen).select("gram", F.log(F.col("p_yes") / F.col("p_no")).alias("ratio"))
 
 
 def score(addresses: DataFrame, model: DataFrame) -> DataFrame:
@@ -82,21 +81,19 @@ def score(addresses: DataFrame, model: DataFrame) -> DataFrame:
     ratios = []
     for order in range(ORDER, 0, -1):
         known = model.filter(F.char_length("gram") == order).select(F.col("gram").alias(f"_g{order}"), F.col("ratio").alias(f"_r{order}"))
-        grams = grams.withColumn(f"_g{order}", F.substring("gram", -order, order)).join(F.broadcast(known), f"_g{order}", "left")
+        grams = grams.withColumn(f"_g{order}", F.substring("gram", -order, order)).join(known, f"_g{order}", "left")
         ratios.append(F.col(f"_r{order}"))
     return grams.groupBy("address").agg(F.avg(F.coalesce(*ratios, F.lit(0.0))).alias("score"))
 
 
-def judge_urls(
-    df: DataFrame, rules: dict[str, str], url: str = "url", examples: int = 100_000, keep: float = 0.99
-) -> DataFrame:
+def judge_urls(df: DataFrame, rules: dict[str, str], url: str = "url", keep: float = 0.99) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``score`` and ``verdict`` (``allow`` or ``block``).
 
     The longest fitting rule decides. Other URLs go by the models, which learn
-    from the addresses that rules allow and block, at most ``examples`` of them, drawn
-    by hash. One drawn address in five sets the threshold: at least the share ``keep`` of
+    from all addresses that rules allow and block but one in five, drawn by hash. These set the threshold: at least the share ``keep`` of
     those that rules allow passes, and so does all that is likelier accepted than
-    rejected. Without examples of both kinds the models allow everything. A null URL or one without ``://`` has an empty host and path.
+    rejected. Without examples of both kinds the models allow everything. A null URL or one without ``://`` has
+    an empty host and path and, as there is nothing to judge, no score and the verdict allow.
     """
     host, path = host_and_path(F.col(url))
     names = ["host", "path", "rule", "score", "verdict"]
@@ -105,16 +102,16 @@ def judge_urls(
     allowed = F.col("rule").isin([r for r, v in rules.items() if v == "allow"])
     address = F.concat("host", "path")
     ruled = rows.filter(F.col("rule").isNotNull()).select(address.alias("address"), allowed.alias("accepted")).distinct()
-    drawn = materialize(ruled.orderBy(F.xxhash64("address"), "address").limit(examples), "url-examples")
+    drawn = materialize(ruled, "url-examples")
     spare = F.pmod(F.xxhash64(F.lit(1), "address"), F.lit(5)) == 0
     model = materialize(train(drawn.filter(~spare)), "url-model")
     held = score(drawn.filter(spare), model).join(drawn, "address")
     passing = F.percentile_approx(F.when(F.col("accepted"), F.col("score")), 1 - keep, 10_000)
     passes, rejected = held.agg(passing, F.count_if(~F.col("accepted"))).first()
     threshold = min(passes, 0.0) if passes is not None and rejected else None
-    scored = score(rows.select(address.alias("address")), model)
+    rows = rows.withColumn("address", address)
+    scored = score(rows.filter("address != ''").select("address"), model)
     by_model = F.when(F.col("score") < threshold, "block").otherwise("allow") if threshold is not None else F.lit("allow")
     verdict = F.when(F.col("rule").isNull(), by_model).when(allowed, "allow").otherwise("block")
-    return (
-        rows.withColumn("address", address).join(scored, "address").withColumn("verdict", verdict).select(*[c for c in df.columns if c not in names], *names)
-    )
+    found = rows.join(scored, "address").unionByName(rows.filter("address = ''").withColumn("score", F.lit(None).cast("double")))
+    return found.withColumn("verdict", verdict).select(*[c for c in df.columns if c not in names], *names)
