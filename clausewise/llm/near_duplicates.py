@@ -299,51 +299,42 @@ def _by_rarest_shingles(texts: DataFrame, least: float) -> DataFrame:
     return texts.select("text_key", "number", "root", F.explode(keys("shingles")).alias("sketch"))
 
 
-def common_counts(shingles: list[bytes], columns: int = 2048) -> np.ndarray:
-    """How many shingles each two of the texts have in common."""
+def shingle_bits(shingles: list[bytes]) -> np.ndarray:
+    """One row of bits per text, one bit for each shingle that several of the texts have."""
     held = np.frombuffer(b"".join(shingles), "<u4")
     owner = np.repeat(np.arange(len(shingles)), [len(s) // 4 for s in shingles])
     _, number, times = np.unique(held, return_inverse=True, return_counts=True)
-    column = np.cumsum(times > 1) - 1
-    owner, number = owner[times[number] > 1], column[number[times[number] > 1]]
-    order = np.argsort(number, kind="stable")
-    owner, number = owner[order], number[order]
-    counts = np.zeros((len(shingles), len(shingles)), np.float32)
-    for first in range(0, int(number.max(initial=-1)) + 1, columns):
-        part = slice(*np.searchsorted(number, [first, first + columns]))
-        has = np.zeros((len(shingles), columns), np.float32)
-        has[owner[part], number[part] - first] = 1
-        counts += has @ has.T
-    return counts
+    shared = times[number] > 1
+    owner, number = owner[shared], (np.cumsum(times > 1) - 1)[number[shared]].astype(np.uint64)
+    bits = np.zeros((len(shingles), int(number.max(initial=np.uint64(0))) // 64 + 1), np.uint64)
+    np.bitwise_or.at(bits, (owner, number // np.uint64(64)), np.uint64(1) << number % np.uint64(64))
+    return bits
 
 
 def joining_links(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     """Links that join all groups (``root``) of which two texts in ``rows`` are near; one link for each joining."""
     shingles, keys = rows["shingles"].tolist(), rows["text_key"].tolist()
-    number = np.array([len(s) // 4 for s in shingles])
+    number, bits = np.array([len(s) // 4 for s in shingles]), shingle_bits(shingles)
     group = np.unique(rows["root"].tolist(), return_inverse=True)[1]
-    needed = least * (number[:, None] + number) / (1 + least) - 1e-3
-    one, other = np.nonzero(np.triu(common_counts(shingles) >= needed, 1))
     links = []
-    while len(one := one[apart := group[one] != group[other]]):
-        other = other[apart]
-        for at, (i, j) in enumerate(zip(one.tolist(), other.tolist(), strict=True), 1):
-            if aligned_similarity(shingles[i], shingles[j], least) >= least:
+    for i in range(len(rows)):
+        others = i + 1 + np.flatnonzero(group[i + 1 :] != group[i])
+        common = np.bitwise_count(bits[others] & bits[i]).sum(axis=1)
+        for j in others[common >= least * (number[i] + number[others]) / (1 + least) - 1e-3].tolist():
+            if group[i] != group[j] and aligned_similarity(shingles[i], shingles[j], least) >= least:
                 links.append((keys[i], keys[j]))
                 group[group == group[j]] = group[i]
-                break
-        one, other = one[at:], other[at:]
     return pd.DataFrame(links, columns=["one", "other"])
 
 
-def _crowded_links(shared: DataFrame, texts: DataFrame, least: float, block: int = 1024) -> DataFrame:
+def _crowded_links(shared: DataFrame, texts: DataFrame, least: float, block: int = 512) -> DataFrame:
     """Links between the groups of texts that hold common keys, found in blocks without writing out their pairs.
 
     Texts that such keys connect are compared with each other: every block of about ``block`` texts meets every other block
     in one task, so a text travels once for each block, not for each text.
     """
-    keys = shared.select("text_key", F.unhex(F.hex("sketch")).alias("key"))
-    connected = connected_components(keys).select(F.col("node").alias("text_key"), F.col("root").alias("cluster"))
+    first = F.min("text_key").over(Window.partitionBy("sketch")).alias("first")
+    connected = connected_components(shared.select("text_key", first).distinct()).select(F.col("node").alias("text_key"), F.col("root").alias("cluster"))
     held = shared.select("text_key", "root").distinct().join(connected, "text_key", "left")
     held = materialize(held.withColumn("cluster", F.coalesce("cluster", "text_key")), "crowded")
     sizes = held.groupBy("cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))

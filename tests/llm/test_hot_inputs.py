@@ -18,14 +18,14 @@ def numbers(values: list[int]) -> bytes:
     return np.array(values, "<u4").tobytes()
 
 
-def test_common_counts_match_sets():
+def test_common_bits_match_sets():
     draw = random.Random(3)
     held = [draw.sample(range(60), draw.randint(0, 40)) for _ in range(30)]
-    found = near_duplicates.common_counts([numbers(h) for h in held], columns=7)
+    bits = near_duplicates.shingle_bits([numbers(h) for h in held])
     for i, a in enumerate(held):
         for j, b in enumerate(held):
             if i != j:
-                assert found[i, j] == len(set(a) & set(b))
+                assert np.bitwise_count(bits[i] & bits[j]).sum() == len(set(a) & set(b))
 
 
 def test_near_copies_give_a_link_per_group_joined():
