@@ -67,10 +67,6 @@ def _spans(text: Column, pattern: str, kind: str, place: int, keep: Callable[[Co
     return F.aggregate(each, none, add, lambda state: state["spans"])
 
 
-def _term(count: Column) -> Column:
-    return F.when(count > 0, count * F.log2(count)).otherwise(0.0)
-
-
 def window_entropy(string: Column) -> Column:
     """The highest entropy, in bits a character, of any ``WINDOW`` characters in a row; 0 for shorter strings.
 
@@ -94,7 +90,7 @@ def _piece_entropy(string: Column) -> Column:
     """
 
     def count(part: Column, character: Column) -> Column:
-        return (F.char_length(part) - F.char_length(F.replace(part, character, F.lit("")))).cast("double")
+        return F.char_length(part) - F.char_length(F.replace(part, character, F.lit("")))
 
     def move(state: Column, i: Column) -> Column:
         before = F.substring(string, F.greatest(i - WINDOW, F.lit(1)), F.least(i - 1, F.lit(WINDOW)))
@@ -102,11 +98,13 @@ def _piece_entropy(string: Column) -> Column:
         gone = count(before, F.substring(before, F.lit(1), F.lit(1)))
         inside = F.when(full, F.substring(before, F.lit(2), F.lit(WINDOW))).otherwise(before)
         new = count(inside, F.substring(string, i, F.lit(1)))
-        total = state["total"] - F.when(full, _term(gone) - _term(gone - 1)).otherwise(0.0) + _term(new + 1) - _term(new)
+        total = state["total"] - F.when(full, F.get(rises, gone - 1)).otherwise(0.0) + F.get(rises, new)
         least = F.when(i >= WINDOW, F.least(state["least"], total)).otherwise(state["least"])
         return F.struct(total.alias("total"), least.alias("least"))
 
-    even = WINDOW * math.log2(WINDOW)
+    terms = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 1))]
+    rises = F.array(*(F.lit(b - a) for a, b in zip(terms, terms[1:], strict=False)))
+    even = terms[WINDOW]
     start = F.struct(F.lit(0.0).alias("total"), F.lit(even).alias("least"))
     return F.aggregate(
         F.sequence(F.lit(1), F.greatest(F.char_length(string), F.lit(1))), start, move, lambda s: (even - s["least"]) / WINDOW
