@@ -40,8 +40,10 @@ def _embedding_split(spark: SparkSession, tables_dir: str, bound: int):
 
 
 def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    questions, index = _embedding_split(spark, tables_dir, EXACT_QUESTION_IDS)
-    return vectorsearch.exact_search(questions, index, 5)
+    vectors = read_table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("v"))
+    asked = vectors.where(F.col("id") < EXACT_QUESTION_IDS).select(F.col("id").alias("query_id"), F.lit(5).alias("k"), "v")
+    hits = densesearch.dense_hits(asked, vectors.where(F.col("id") >= EXACT_QUESTION_IDS), decimals=12)
+    return hits.select(F.col("query_id").alias("query_vec_id"), F.col("rank").cast("int"), F.col("chunk_id").alias("vec_id"), "score")
 
 
 def search_vectors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
