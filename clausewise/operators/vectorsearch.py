@@ -19,6 +19,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clausewise.operators.densesearch import dense_hits
+
 # Largest question table broadcast to the index side.
 MAX_BROADCAST_QUESTIONS = 100_000
 
@@ -110,13 +112,13 @@ def approx_search(
     index: DataFrame,
     k: int = 10,
     target_recall: float = 0.95,
-    sample_questions: int = 16,
+    sample_questions: int = 256,
     n_cells: int | None = None,
 ) -> DataFrame:
     """Approximate top-k cosine matches per question through probed cells.
 
-    The number of probed cells is the smallest power of two whose recall on a
-    sample of questions reaches ``target_recall`` against exact search.
+    The number of probed cells is the smallest power of two whose recall on
+    ``sample_questions`` questions reaches ``target_recall`` against exact search.
     """
     n_index = index.count()
     cells_n = n_cells or max(1, min(4096, int(math.sqrt(max(n_index, 1)))))
@@ -125,7 +127,8 @@ def approx_search(
     index_cells = index_cells.cache()
 
     sample = questions.orderBy(F.xxhash64("id")).limit(sample_questions).cache()
-    truth = exact_search(sample, index, k).select(F.col("query_vec_id").alias("id"), F.col("vec_id").alias("hit"))
+    truth = dense_hits(sample.select(F.col("id").alias("query_id"), F.lit(k).alias("k"), "v"), index.select("id", "v"), decimals=12)
+    truth = truth.select(F.col("query_id").alias("id"), F.col("chunk_id").alias("hit"))
     sample_probes = assign_cells(sample, cells, cells_n).select("id", "cell", "probe")
     # Probe position of the cell of each exact hit: recall at every probe width in one pass.
     hit_cells = truth.join(index_cells.select(F.col("id").alias("hit"), "cell"), "hit").join(sample_probes, ["id", "cell"])

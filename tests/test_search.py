@@ -8,7 +8,6 @@ import os
 import random
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from clausewise.functions.text import STOP_WORDS
@@ -77,6 +76,19 @@ def test_search_text_matches_brute_force(spark):
     assert got == sorted(brute_force(questions, chunks))
 
 
+def test_search_text_finds_rare_words_among_common_ones(spark):
+    random.seed(11)
+    common, rare = ["agreement", "party", "law", "notice"], [f"place{i}" for i in range(40)]
+    chunks = [(i, " ".join([*random.sample(common, 3), random.choice(rare), random.choice(rare)])) for i in range(1500)]
+    chunks += [(2000 + i, "law") for i in range(8)]
+    questions = [(1, "law of place7", 5), (2, "agreement party law notice place3 place9", 4), (3, "law", 3), (4, "notice place1 nowhere", None), (5, "law of place7", 9)]
+    qdf = spark.createDataFrame(questions, "query_id long, query_text string, num_results int")
+    cdf = spark.createDataFrame(chunks, "chunk_id long, chunk_text string")
+    want = sorted(brute_force(questions, chunks))
+    assert sorted(tuple(r) for r in textsearch.search_text(qdf, cdf).collect()) == want
+    assert sorted(tuple(r) for r in textsearch.search_text(qdf, cdf, broadcast_rows=0).collect()) == want
+
+
 def test_search_text_k_larger_than_index_and_zero_vectors(spark):
     qdf = spark.createDataFrame([(1, "anything", 10)], "query_id long, query_text string, num_results int")
     cdf = spark.createDataFrame([(5, ""), (2, "the and of")], "chunk_id long, chunk_text string")
