@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 from clausewise.operators import chunks as chunk_ops
 from clausewise.operators import silver, textsearch
 from clausewise.schemas import CHUNK_COLUMNS
-from clausewise.sources.tables import materialize
 from clausewise.streaming import sinks
 
 
@@ -104,14 +103,14 @@ def answer_stream(
     from clausewise.plans.retrieval import answer_table
 
     hits_dir = f"{answers_dir.rstrip('/')}_hits"
-    # The index is fixed for the run, so its IDF weights are computed once.
-    idf = materialize(textsearch.idf_table(chunk_terms, index.agg(F.count(F.lit(1)).alias("n"))), "stream-idf")
+    # The index is fixed for the run, so its vectors are weighed once.
+    prepared = textsearch.prepare_index(index, chunk_terms)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if sinks.batch_done(spark, answers_dir, batch_id) and sinks.batch_done(spark, sources_dir, batch_id):
             return
         questions = batch.persist()
-        sinks.write_batch(textsearch.search_text(questions, index, chunk_terms, idf=idf), hits_dir, batch_id)
+        sinks.write_batch(textsearch.search_text(questions, index, chunk_terms, prepared=prepared), hits_dir, batch_id)
         hits = spark.read.parquet(sinks.batch_path(hits_dir, batch_id))
         result, found = answer_table(questions, index, generator, chunk_terms, found=hits)
         sinks.write_batch(found, sources_dir, batch_id)

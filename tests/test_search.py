@@ -89,6 +89,21 @@ def test_search_text_finds_rare_words_among_common_ones(spark):
     assert sorted(tuple(r) for r in textsearch.search_text(qdf, cdf, broadcast_rows=0).collect()) == want
 
 
+def test_search_text_scores_equal_texts_once_and_in_bounded_tasks(spark):
+    random.seed(12)
+    words = ["law", "notice", "party", "agreement", *(f"place{i}" for i in range(12))]
+    texts = [" ".join(random.choices(words, k=4)) for _ in range(150)]
+    chunks = [(i, texts[i % 150]) for i in range(600)]
+    questions = [(i, " ".join(random.choices(words, k=3)), random.choice([None, 1, 3, 12])) for i in range(20)]
+    questions += [(100 + i, questions[i][1], 7) for i in range(5)]
+    qdf = spark.createDataFrame(questions, "query_id long, query_text string, num_results int")
+    cdf = spark.createDataFrame(chunks, "chunk_id long, chunk_text string")
+    prepared = textsearch.prepare_index(cdf)
+    assert prepared.vectors.count() == len({tuple(sorted(buckets(t).items())) for t in texts})
+    got = textsearch.search_text(qdf, cdf, prepared=prepared, pairs_at_once=500)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(brute_force(questions, chunks))
+
+
 def test_search_text_k_larger_than_index_and_zero_vectors(spark):
     qdf = spark.createDataFrame([(1, "anything", 10)], "query_id long, query_text string, num_results int")
     cdf = spark.createDataFrame([(5, ""), (2, "the and of")], "chunk_id long, chunk_text string")
