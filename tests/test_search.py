@@ -11,7 +11,7 @@ import re
 from pyspark.sql import functions as F
 
 from clausewise.functions.text import STOP_WORDS
-from clausewise.operators import ranking, textsearch, vectorsearch
+from clausewise.operators import densesearch, ranking, textsearch, vectorsearch
 from clausewise.plans import index_sync
 from clausewise.session import work_dir
 
@@ -148,6 +148,25 @@ def test_approx_vectors_recall(spark, sf001):
     assert recall >= 0.9
 
 
+def test_dense_search_compares_equal_vectors_once(spark):
+    random.seed(14)
+    vectors = [[float(random.randint(-2, 2)) for _ in range(3)] for _ in range(60)]
+    chunks = [(i, vectors[i % 60]) for i in range(300)] + [(900, None), (901, [1.0, float("nan"), 0.0]), (902, [1.0])]
+    questions = [(i, random.choice([0, 1, 4, 20, 400]), vectors[i % 7]) for i in range(30)]
+    asked = spark.createDataFrame(questions, "query_id long, k int, v array<double>")
+    found = densesearch.shared_hits(asked, spark.createDataFrame(chunks, "id long, v array<double>"))
+
+    def cosine(a, b):
+        norms = math.sqrt(sum(x * x for x in a)) * math.sqrt(sum(x * x for x in b))
+        return round(sum(x * y for x, y in zip(a, b, strict=True)) / norms, 6) + 0.0 if norms else 0.0
+
+    want = []
+    for query, k, v in questions:
+        near = sorted((-cosine(v, w), i) for i, w in chunks[:300])
+        want += [(query, n + 1, i, -s + 0.0) for n, (s, i) in enumerate(near[:k])]
+    assert sorted(tuple(r) for r in found.collect()) == sorted(want)
+
+
 def test_index_sync_versions(spark):
     root = work_dir(spark, "sync-test")
     cols = "chunk_id long, chunk_text string, document_name string, page_id int, element_type string, confidence_score double"
