@@ -16,14 +16,20 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clausewise.operators.densesearch import dense_hits
+from clausewise.sources.tables import materialize
 
 # Largest question table broadcast to the index side.
 MAX_BROADCAST_QUESTIONS = 100_000
 
+# Rows that a task compares with all centroids at once.
+ROWS_AT_ONCE = 256
+
 
 def _as_double(vec: Column) -> Column:
     return F.transform(vec, lambda x: x.cast("double"))
@@ -99,12 +105,34 @@ def build_cells(index: DataFrame, n_cells: int, seed: int = 7, iterations: int =
 
 
 def assign_cells(rows: DataFrame, cells: DataFrame, probes: int) -> DataFrame:
-    """The ``probes`` nearest cells of each row (by cosine to the unit centroids)."""
+    """The ``probes`` nearest cells of each row (by cosine to the unit centroids), nearest first in ``probe``.
+
+    The centroids, ``n_cells`` at most, are sent to every task, which compares a few hundred rows with them at a time.
+    """
     key = "u" if "u" in rows.columns else "v"
-    pairs = rows.join(F.broadcast(cells), F.col("dim") == F.col("cdim"))
-    sim = _dot(F.col(key), F.col("c"))
-    order = Window.partitionBy("id").orderBy(F.desc("_sim"), F.asc("cell"))
-    return pairs.withColumn("_sim", sim).withColumn("probe", F.row_number().over(order)).where(F.col("probe") <= probes).drop("c", "cdim", "_sim")
+    by_length: dict[int, tuple[list, list]] = {}
+    for cell, c in cells.select("cell", "c").orderBy("cell").collect():
+        numbers, centroids = by_length.setdefault(len(c), ([], []))
+        numbers.append(cell)
+        centroids.append(c)
+    known = {size: (np.array(numbers), np.array(centroids).T) for size, (numbers, centroids) in by_length.items()}
+
+    def nearest(vectors: pd.Series) -> pd.Series:
+        found: list = [[]] * len(vectors)
+        sizes = vectors.map(len).to_numpy()
+        for size, (numbers, centroids) in known.items():
+            places = np.flatnonzero(sizes == size)
+            for start in range(0, len(places), ROWS_AT_ONCE):
+                some = places[start : start + ROWS_AT_ONCE]
+                near = np.stack(vectors.iloc[some].to_list()) @ centroids
+                order = near.argmax(axis=1)[:, None] if probes == 1 else np.argsort(-near, axis=1, kind="stable")[:, :probes]
+                for place, listed in zip(some, numbers[order], strict=True):
+                    found[place] = listed
+        return pd.Series(found, dtype=object)
+
+    assigned = rows.select("*", F.posexplode(F.pandas_udf(nearest, "array<int>")(F.col(key))).alias("_at", "cell"))
+    # an id that comes twice counts once
+    return assigned.withColumn("probe", F.col("_at") + 1).drop("_at").dropDuplicates(["id", "probe"])
 
 
 def approx_search(
@@ -123,8 +151,7 @@ def approx_search(
     n_index = index.count()
     cells_n = n_cells or max(1, min(4096, int(math.sqrt(max(n_index, 1)))))
     cells = build_cells(index, cells_n)
-    index_cells = assign_cells(index, cells, 1).select("id", "v", "norm", "dim", F.col("cell"))
-    index_cells = index_cells.cache()
+    index_cells = materialize(assign_cells(index, cells, 1).select("id", "v", "norm", "dim", F.col("cell")), "index-cells")
 
     sample = questions.orderBy(F.xxhash64("id")).limit(sample_questions).cache()
     truth = dense_hits(sample.select(F.col("id").alias("query_id"), F.lit(k).alias("k"), "v"), index.select("id", "v"), decimals=12)

@@ -148,6 +148,20 @@ def test_approx_vectors_recall(spark, sf001):
     assert recall >= 0.9
 
 
+def test_cells_are_assigned_without_a_row_per_pair(spark):
+    random.seed(13)
+    rows = [(i, [random.gauss(0, 1) for _ in range(4)]) for i in range(50)] + [(50, [1.0, 2.0])]
+    index = vectorsearch.prepare(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v")
+    cells = spark.createDataFrame([(c + 1, rows[c][1]) for c in range(9)], "cell int, c array<double>")
+    assigned = vectorsearch.assign_cells(index, cells, 3)
+    assert "Join" not in assigned._jdf.queryExecution().executedPlan().toString()
+    want = set()
+    for i, v in rows[:50]:
+        near = sorted(range(9), key=lambda c: -sum(a * b for a, b in zip(v, rows[c][1], strict=True)))
+        want |= {(i, c + 1, n + 1) for n, c in enumerate(near[:3])}
+    assert {tuple(r) for r in assigned.select("id", "cell", "probe").collect()} == want
+
+
 def test_dense_search_compares_equal_vectors_once(spark):
     random.seed(14)
     vectors = [[float(random.randint(-2, 2)) for _ in range(3)] for _ in range(60)]
