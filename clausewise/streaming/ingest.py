@@ -13,6 +13,9 @@ is exactly-once across failures and restarts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,23 @@ BRONZE_COMMENT = "Raw contract files ingested incrementally from the landing fol
 # Age beyond which the file source would ignore files; far beyond any contract's age.
 MAX_FILE_AGE = "36500d"
 
+# Spark lists files in up to 10,000 tasks, one for each folder or file, and each sends some kilobytes to the driver besides its list.
+LISTING_TASKS_PER_CORE = 4
+
+
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """List files in a few tasks per core meanwhile, unless the session sets their number itself."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, str(LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as the file source reports it (scheme included, no trailing slash)."""
@@ -70,14 +90,15 @@ def ingest(
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch, bronze_dir, batch_id)
 
-    query = (
-        landing_stream(spark, landing_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with few_listing_tasks(spark):
+        query = (
+            landing_stream(spark, landing_dir, max_files_per_trigger)
+            .writeStream.foreachBatch(write)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     progress = query.lastProgress
     if sinks.has_batches(spark, bronze_dir):
         sinks.register(spark, "contract_files_bronze", bronze_dir, "bronze", BRONZE_COMMENT)

@@ -76,3 +76,23 @@ def test_a_rule_that_fails_while_running_drops_nothing(spark):
     assert failed == {"fails", "sums"}
     assert quality.apply_drop_rules(df, rules, "t", failed).count() == 1
     assert {r.rule_name: r.violations for r in report.collect()}["works"] == 1
+
+
+def test_many_landing_folders_are_listed_in_few_tasks(spark, tmp_path):
+    """Every task that lists files sends its own result to Spark's driver."""
+    cores, tracker = spark.sparkContext.defaultParallelism, spark.sparkContext.statusTracker()
+    folders = 6 * cores + 40
+    for i in range(folders):
+        (tmp_path / f"landing/{i}").mkdir(parents=True)
+        (tmp_path / f"landing/{i}/lease.txt").write_text("Lease")
+
+    def last_stage():
+        spark.sparkContext.setJobGroup("mark", "mark")
+        spark.range(1).count()
+        return max(s for job in tracker.getJobIdsForGroup("mark") for s in tracker.getJobInfo(job).stageIds)
+
+    before = last_stage()
+    ingest.ingest(spark, str(tmp_path / "landing"), str(tmp_path / "bronze"), str(tmp_path / "checkpoint"))
+    stages = [tracker.getStageInfo(i) for i in range(before + 1, last_stage())]
+    assert ingest.bronze(spark, str(tmp_path / "bronze")).count() == folders
+    assert max(s.numTasks for s in stages if s) <= 4 * cores
