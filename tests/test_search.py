@@ -104,6 +104,27 @@ def test_search_text_scores_equal_texts_once_and_in_bounded_tasks(spark):
     assert sorted(tuple(r) for r in got.collect()) == sorted(brute_force(questions, chunks))
 
 
+def test_text_index_keeps_the_terms_of_equal_chunks_once(spark):
+    chunks = [(i, f"notice of termination place{i % 3}") for i in range(30)]
+    prepared = textsearch.prepare_index(spark.createDataFrame(chunks, "chunk_id long, chunk_text string"))
+    assert {(r["chunk_id"], r["first"], r["place"]) for r in prepared.copies.collect()} == {(i, i % 3, i // 3 + 1) for i in range(30)}
+    assert set(prepared.vectors.inputFiles()) == set(prepared.copies.inputFiles())
+    stored = spark.read.parquet(*prepared.copies.inputFiles())
+    assert stored.where("terms is not null").count() == 3
+
+
+def test_search_text_narrows_very_many_pairs_step_by_step(spark):
+    assert [textsearch.first_parts(n) for n in (1, 2, 1024, 2000)] == [[], [32], [32], [1024, 32]]
+    random.seed(15)
+    words = ["law", "notice", "party", *(f"place{i}" for i in range(30))]
+    chunks = [(i, " ".join(random.choices(words, k=4))) for i in range(2200)]
+    questions = [(i, " ".join(random.choices(words, k=3)), random.choice([1, 2])) for i in range(4)]
+    qdf = spark.createDataFrame(questions, "query_id long, query_text string, num_results int")
+    cdf = spark.createDataFrame(chunks, "chunk_id long, chunk_text string")
+    got = textsearch.search_text(qdf, cdf, pairs_at_once=8)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(brute_force(questions, chunks))
+
+
 def test_search_text_k_larger_than_index_and_zero_vectors(spark):
     qdf = spark.createDataFrame([(1, "anything", 10)], "query_id long, query_text string, num_results int")
     cdf = spark.createDataFrame([(5, ""), (2, "the and of")], "chunk_id long, chunk_text string")
