@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clausewise.functions.text import STOP_WORDS
 from clausewise.operators import densesearch, ranking, textsearch, vectorsearch
 from clausewise.plans import index_sync
+from clausewise.plans.retrieval import answer_table
 from clausewise.session import work_dir
 
 TOKEN = re.compile(r"[^\W_]+")
@@ -125,6 +126,20 @@ def test_search_text_narrows_very_many_pairs_step_by_step(spark):
     assert sorted(tuple(r) for r in got.collect()) == sorted(brute_force(questions, chunks))
 
 
+def test_search_text_sends_neither_stored_vectors_nor_uncited_texts(spark):
+    chunks = [(i, f"notice of termination place{i}", "d", 1, "t") for i in range(60)]
+    cdf = spark.createDataFrame(chunks, "chunk_id long, chunk_text string, document_name string, page_id int, element_type string")
+    qdf = spark.createDataFrame([(1, "place7 notice", 2), (2, "place9", 1)], "query_id long, query_text string, num_results int")
+    prepared = textsearch.prepare_index(cdf)
+    assert len(prepared.vectors.inputFiles()) > 1
+    hits = textsearch.search_text(qdf, cdf, prepared=prepared)
+    assert "hashpartitioning(first" not in hits._jdf.queryExecution().executedPlan().toString()
+    _, sources = answer_table(qdf, cdf, found=hits)
+    assert {(r["query_id"], r["rank"], r["chunk_id"]) for r in sources.collect()} == {(1, 1, 7), (1, 2, 0), (2, 1, 9)}
+    texts = spark.read.parquet(*(f for f in sources.inputFiles() if "cited-chunks" in f))
+    assert {r["chunk_id"] for r in texts.collect()} == {0, 7, 9}
+
+
 def test_search_text_k_larger_than_index_and_zero_vectors(spark):
     qdf = spark.createDataFrame([(1, "anything", 10)], "query_id long, query_text string, num_results int")
     cdf = spark.createDataFrame([(5, ""), (2, "the and of")], "chunk_id long, chunk_text string")
